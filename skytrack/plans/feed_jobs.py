@@ -199,7 +199,8 @@ def zone_snapshot(messages: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     send = newest_send(messages.where(F.col("topic") == "zones"), ZONE_ENVELOPE, ZONE_FIELDS)
     order = Window.orderBy("kafka_partition", "kafka_offset")
-    return send.select("zone", "subzone", *ZONE_CORNERS,
+    return send.select("zone", "subzone",
+                       *[feed.finite_or_null(F.col(c)).alias(c) for c in ZONE_CORNERS],
                        (F.row_number().over(order) - 1).cast("int").alias("zone_ord"),
                        "fetched_at")
 

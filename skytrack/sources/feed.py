@@ -61,44 +61,52 @@ def json_integer(value: Column) -> Column:
 
 # --- raw API payloads ----------------------------------------------------------
 
-def payload_records(payloads: DataFrame, kind: str) -> DataFrame:
-    """One row per element of each payload's JSON array: fetch_id, record_ord, fetched_at, rec.
+def payload_records(payloads: DataFrame, kind: str, text_fields: list[str] | None = None) -> DataFrame:
+    """One row per element of each payload's JSON array: fetch_id, record_ord, fetched_at, rec, txt.
 
-    A payload that is not valid JSON, not an array, or holds a non-object
-    element yields no rows.
+    ``rec`` is the element as VARIANT (JSON types kept); ``txt`` holds the
+    ``text_fields`` of the element as text, a number as written in the
+    payload (decimal text, not the normalised variant form). A payload that is
+    not valid JSON, not an array, or holds a non-object element yields no rows.
     """
     doc = F.try_parse_json("payload")
     elements = F.try_variant_get(doc, "$", "array<variant>")
     objects_only = F.forall(elements, lambda e: is_json_object(e))
+    fields = text_fields or []
+    if fields:
+        texts = F.from_json("payload", "array<struct<" + ",".join(
+            f"`{f}`:string" for f in fields) + ">>")
+        items = F.arrays_zip(elements.alias("rec"), texts.alias("txt"))
+    else:
+        items = F.transform(elements, lambda e: F.struct(e.alias("rec")))
     return (payloads.where(F.col("kind") == kind)
-            .select("fetch_id", "fetched_at", F.when(objects_only, elements).alias("elements"))
-            .select("fetch_id", "fetched_at",
-                    F.posexplode("elements").alias("record_ord", "rec")))
+            .select("fetch_id", "fetched_at", F.when(objects_only, items).alias("items"))
+            .select("fetch_id", "fetched_at", F.posexplode("items").alias("record_ord", "item"))
+            .select("fetch_id", "fetched_at", "record_ord", "item.*"))
 
 
 def normalize_flights(payloads: DataFrame) -> DataFrame:
     """Flight API responses -> one row per flight record with the 18 feed fields."""
-    recs = payload_records(payloads, "flights")
+    text_fields = [c for c in FLIGHT_FIELDS if c != "time"]
+    recs = payload_records(payloads, "flights", text_fields)
     cols = [json_integer(json_field(F.col("rec"), c)).alias(c) if c == "time"
-            else json_text(json_field(F.col("rec"), c)).alias(c) for c in FLIGHT_FIELDS]
+            else F.col(f"txt.{c}").alias(c) for c in FLIGHT_FIELDS]
     return recs.select("fetch_id", F.col("record_ord").cast("int").alias("record_ord"),
                        "fetched_at", *cols)
 
 
 def normalize_airlines(payloads: DataFrame) -> DataFrame:
     """Airline API responses -> rows with lower-case fields name, code, icao."""
-    recs = payload_records(payloads, "airlines")
+    recs = payload_records(payloads, "airlines", [k for k, _ in AIRLINE_KEYS])
     return recs.select("fetch_id", F.col("record_ord").cast("int").alias("record_ord"),
-                       "fetched_at",
-                       *[json_text(json_field(F.col("rec"), k)).alias(n) for k, n in AIRLINE_KEYS])
+                       "fetched_at", *[F.col(f"txt.{k}").alias(n) for k, n in AIRLINE_KEYS])
 
 
 def normalize_airports(payloads: DataFrame) -> DataFrame:
     """Airport API responses -> rows with the six airport fields as text."""
-    recs = payload_records(payloads, "airports")
+    recs = payload_records(payloads, "airports", AIRPORT_FIELDS)
     return recs.select("fetch_id", F.col("record_ord").cast("int").alias("record_ord"),
-                       "fetched_at",
-                       *[json_text(json_field(F.col("rec"), c)).alias(c) for c in AIRPORT_FIELDS])
+                       "fetched_at", *[F.col(f"txt.{c}").alias(c) for c in AIRPORT_FIELDS])
 
 
 _BOX = "struct<tl_y:double,tl_x:double,br_y:double,br_x:double>"
@@ -128,7 +136,13 @@ def flatten_zones(payloads: DataFrame) -> DataFrame:
     # A payload's zone tree is one small group; the window numbers its boxes.
     order = Window.partitionBy("fetch_id").orderBy("zpos", "spos")
     return boxes.select("fetch_id", (F.row_number().over(order) - 1).cast("int").alias("zone_ord"),
-                        "fetched_at", "zone", "b.subzone", *[f"b.{c}" for c in ZONE_CORNERS])
+                        "fetched_at", "zone", "b.subzone",
+                        *[finite_or_null(F.col(f"b.{c}")).alias(c) for c in ZONE_CORNERS])
+
+
+def finite_or_null(c: Column) -> Column:
+    """NULL for NaN: the JSON reader turns a quoted "NaN" into NaN, which is not a number here."""
+    return F.when(~F.isnan(c), c)
 
 
 # --- envelopes -------------------------------------------------------------------
