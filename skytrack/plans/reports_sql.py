@@ -288,5 +288,16 @@ SELECT CAST((epoch(make_timestamp(year, month, day, hour, 0, 0))
 FROM flights WHERE time IS NOT NULL GROUP BY ALL
 """
 
+REPORT_TIME_PARTITIONS_SQL = f"""
+SELECT {FIELDS}, year(make_timestamp(CAST(time AS BIGINT) * 1000000)) AS year,
+       month(make_timestamp(CAST(time AS BIGINT) * 1000000)) AS month,
+       day(make_timestamp(CAST(time AS BIGINT) * 1000000)) AS day,
+       hour(make_timestamp(CAST(time AS BIGINT) * 1000000)) AS hour
+FROM flights
+"""
+
+# Compaction keeps every row and column.
+COMPACTED_FLIGHTS_SQL = "SELECT * FROM flights"
+
 # NULLED_FIELDS is re-exported for callers composing their own statements.
 __all__ = [n for n in dir() if n.endswith("_SQL")] + ["NULLED_FIELDS"]
