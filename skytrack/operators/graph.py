@@ -46,24 +46,24 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
                                         "left_anti"))
     ranks = _checkpointed(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     for i in range(1, max_iterations + 1):
+        # The ranks are a checkpointed leaf, so each iteration's plan stays
+        # small however many iterations ran before.
         d_mass = dangling.join(ranks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         incoming = (share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                     .groupBy(F.col("dst").alias("node"))
                     .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        new = (ranks.select("node", F.col("rank").alias("prev"))
-               .join(incoming, "node", "left")
-               .select("node", "prev",
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + d_mass / F.lit(n)))
-                       .alias("rank")))
+        new = _checkpointed(
+            ranks.select("node", F.col("rank").alias("prev"))
+            .join(incoming, "node", "left")
+            .select("node", "prev",
+                    (F.lit((1 - damping) / n)
+                     + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + d_mass / F.lit(n)))
+                    .alias("rank")))
+        ranks = new.select("node", "rank")
         if i % CHECK_EVERY == 0 or i == max_iterations:
-            new = _checkpointed(new)
             change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
-            ranks = new.select("node", "rank")
             if change is None or change < tolerance:
                 break
-        else:
-            ranks = new.select("node", "rank")
     return ranks
 
 
