@@ -7,7 +7,9 @@ own cell; any airport within chord ``s`` of the point lies in those cells, so
 when the best candidate is within ``s`` the answer is exact. Points not
 settled at a level move on to the next, coarser one; the last level's cells
 span the whole sphere, so every point is settled. Each level is an equi-join
-on cell ids.
+on cell ids. The points still pending after a level are checkpointed to the
+shared checkpoint folder, so each level's plan starts from a stored table
+rather than repeating the levels before it.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrack.functions.geo import haversine_km, unit_vector
+from skytrack.session import checkpoint_root
 
 # Cell sizes (chord units; 0.005 is about 32 km) from fine to whole-sphere.
 LEVEL_CELL_SIZES = (0.005, 0.04, 0.3, 2.5)
@@ -44,7 +47,8 @@ def nearest_airport(points: DataFrame, airports: DataFrame, key: str = "id") ->
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"),
                                  F.lit(dz).alias("dz")) for dx, dy, dz in _OFFSETS])
 
-    pending = pts
+    checkpoint_root(points.sparkSession)
+    pending = pts.checkpoint(eager=True)
     settled = []
     for level, s in enumerate(LEVEL_CELL_SIZES):
         cx, cy, cz = _cells(F.col("px"), F.col("py"), F.col("pz"), s)
@@ -60,13 +64,13 @@ def nearest_airport(points: DataFrame, airports: DataFrame, key: str = "id") ->
                 .select(key, chord.alias("chord"), F.col("a_iata"),
                         haversine_km("lat", "lon", "a_lat", "a_lon").alias("km")))
         best = cand.groupBy(key).agg(F.min(F.struct("km", "a_iata")).alias("b"),
-                                     F.min("chord").alias("chord"))
+                                     F.min("chord").alias("chord")).checkpoint(eager=True)
         last = level == len(LEVEL_CELL_SIZES) - 1
         ok = best if last else best.where(F.col("chord") <= s * (1 - 1e-9))
         settled.append(ok.select(key, F.col("b.a_iata").alias("iata"),
                                  F.col("b.km").alias("distance_km")))
         if not last:
-            pending = pending.join(ok.select(key), key, "left_anti")
+            pending = pending.join(ok.select(key), key, "left_anti").checkpoint(eager=True)
     result = settled[0]
     for part in settled[1:]:
         result = result.unionByName(part)
