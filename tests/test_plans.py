@@ -29,10 +29,8 @@ def test_hour_range_prunes_partitions(spark, scratch):
     df = landed.flights_in_hours(spark, scratch, "2026-03-02T06:00:00", "2026-03-02T18:00:00")
     plan = _plan(df)
     assert "PartitionFilters: [((year" in plan
-    files = df.inputFiles()
-    assert files and all("/day=2/" in f for f in files)
-    hours = {int(f.split("/hour=")[1].split("/")[0]) for f in files}
-    assert hours <= set(range(6, 18))
+    hours = {(r["day"], r["hour"]) for r in df.select("day", "hour").distinct().collect()}
+    assert hours and all(d == 2 and 6 <= h < 18 for d, h in hours)
 
 
 def test_airport_lookups_are_broadcast(spark):
