@@ -23,15 +23,12 @@ from skytrack.streaming.live import merge_latest, read_state, write_state
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files behind a scan (file listing only, no data read)."""
+def _table_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a table path (one namenode summary call)."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
 
 
 def compacted(df: DataFrame, bytes_per_row: float, target_bytes: int = TARGET_FILE_BYTES,
@@ -64,7 +61,7 @@ def compact_table(spark: SparkSession, source_path: str, target_path: str,
     """
     df = spark.read.parquet(source_path)
     rows = df.count()
-    per_row = _input_bytes(spark, df) / rows if rows else 1.0
+    per_row = _table_bytes(spark, source_path) / rows if rows else 1.0
     (compacted(df, per_row, target_bytes).write.mode("errorifexists")
      .partitionBy(*PARTITION_COLUMNS).parquet(target_path))
     new = spark.read.parquet(target_path)

@@ -88,3 +88,16 @@ def test_as_written_tagging_swaps_axes_and_keeps_last_box(spark):
     tagged = zone_ops.tag_zone_as_written(pts, F.col("lat"), F.col("lon"), _zones(spark))
     got = {r["i"]: r["zone"] for r in tagged.collect()}
     assert got == {0: "europe", 1: "asia", 2: "northamerica"}
+
+
+def test_sql_functions(spark):
+    from skytrack.functions.sql import register_sql_functions
+    register_sql_functions(spark, _zones(spark))
+    pts = spark.createDataFrame([(i, p[0], p[1]) for i, (p, _) in enumerate(POINTS)],
+                                "i int, lat double, lon double")
+    pts.createOrReplaceTempView("made_up_points")
+    got = {r["i"]: r["z"] for r in spark.sql("SELECT i, zone_of(lat, lon) AS z FROM made_up_points").collect()}
+    assert got == {i: z for i, (_, z) in enumerate(POINTS)}
+    row = spark.sql("SELECT route_km(0D, 0D, 0D, 5D) AS a, route_km(0D, 179D, 0D, -179D) AS b, "
+                    "route_km(NULL, 0D, 0D, 1D) AS c").first()
+    assert (row["a"], row["b"], row["c"]) == (555, 222, None)
