@@ -90,3 +90,16 @@ def test_position_state_merges_in_any_order(spark, scratch):
     state = live.read_state(spark, root)
     want = latest_observation(flights)
     assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
+
+
+def test_retry_intervals_match_pairwise_rule():
+    import random
+    from skytrack.streaming.retry_state import _cover, _covered
+    rng = random.Random(5)
+    w = 600
+    times = [rng.randrange(0, 20000) for _ in range(400)]
+    starts, ends, seen = [], [], []
+    for t in times:
+        assert _covered(starts, ends, t) == any(abs(t - s) <= w for s in seen)
+        _cover(starts, ends, t - w, t + w)
+        seen.append(t)
