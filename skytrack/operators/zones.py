@@ -75,9 +75,16 @@ def _grid_tag(df: DataFrame, lat: Column, lon: Column, boxes: DataFrame, out: st
 
 
 def tag_points(df: DataFrame, lat: Column, lon: Column, boxes: DataFrame,
-               out: str = "zone") -> DataFrame:
-    """Add column ``out``: the zone of the first box (in ``zone_ord``, zone order) holding (lat, lon)."""
-    if boxes.count() <= MAX_INLINE_BOXES:
+               out: str = "zone", zones: DataFrame | None = None) -> DataFrame:
+    """Add column ``out``: the zone of the first box (in ``zone_ord``, zone order) holding (lat, lon).
+
+    The box list is inlined when it is proven small: the raw ``zones`` row
+    count (a footer-only count, an upper bound of the distinct boxes) or else
+    the distinct box count must be within ``MAX_INLINE_BOXES``.
+    """
+    small = ((zones is not None and zones.count() <= MAX_INLINE_BOXES)
+             or boxes.count() <= MAX_INLINE_BOXES)
+    if small:
         return _inline_tag(df, lat, lon, boxes, out)
     return _grid_tag(df, lat, lon, boxes, out)
 
@@ -85,7 +92,7 @@ def tag_points(df: DataFrame, lat: Column, lon: Column, boxes: DataFrame,
 def tag_zone(df: DataFrame, lat: Column, lon: Column, zones: DataFrame,
              out: str = "zone") -> DataFrame:
     """Feed rule tagging of latitude/longitude doubles."""
-    return tag_points(df, lat, lon, feed_boxes(zones), out)
+    return tag_points(df, lat, lon, feed_boxes(zones), out, zones)
 
 
 def tag_zone_as_written(df: DataFrame, lat: Column, lon: Column, zones: DataFrame,
@@ -95,4 +102,4 @@ def tag_zone_as_written(df: DataFrame, lat: Column, lon: Column, zones: DataFram
     It tested latitude against the x (longitude) bounds and longitude against
     the y bounds, which is the feed rule applied to the swapped point.
     """
-    return tag_points(df, lon, lat, as_written_boxes(zones), out)
+    return tag_points(df, lon, lat, as_written_boxes(zones), out, zones)
