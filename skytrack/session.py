@@ -14,7 +14,8 @@ def build_session(master: str | None = None, app_name: str = "skytrack",
 
     Report times are Unix seconds and envelope timestamps carry no zone, so the
     session clock is pinned to UTC. AQE stays on so shuffles are coalesced and
-    skewed joins split at run time.
+    skewed joins split at run time. Streaming state lives in RocksDB, off the
+    JVM heap, so large dedupe and window state does not pressure executors.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "skytrack",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
