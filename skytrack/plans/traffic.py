@@ -96,9 +96,13 @@ def zone_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
             .select("id", "time", read_double("latitude").alias("lat"),
                     read_double("longitude").alias("lon")))
     tagged = tag_zone(rows, F.col("lat"), F.col("lon"), read_zones(spark, folder), out="zone")
-    return (tagged.where(F.col("zone").isNotNull())
-            .groupBy("zone", hour_start("time").alias("hour_start"))
-            .agg(F.count_distinct("id").alias("airborne_flights")))
+    # Points in no box are dropped through an aggregate flag. A filter on the
+    # zone key itself would be pushed below the aggregation and the projection,
+    # inlining the coordinate parsing into the per-box test of every row.
+    counts = (tagged.groupBy("zone", hour_start("time").alias("hour_start"))
+              .agg(F.count_distinct("id").alias("airborne_flights"),
+                   F.max(F.col("zone").isNotNull()).alias("in_zone")))
+    return counts.where(F.col("in_zone")).drop("in_zone")
 
 
 def airline_hourly_airborne(spark: SparkSession, folder: str) -> DataFrame:
