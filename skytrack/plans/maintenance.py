@@ -2,9 +2,10 @@
 
 Plain Parquet folders have no transaction log, so a rewrite never edits the
 files a reader may be listing: it writes a complete new copy and then moves
-the table's pointer in one step. For a catalog table that step is
-``ALTER TABLE ... SET LOCATION`` (readers see the old or the new files, never
-a mix); for a path the caller switches to the returned location. A failed
+the pointers. For a catalog table each partition is switched with
+``ALTER TABLE ... PARTITION ... SET LOCATION`` (a reader sees a partition's old
+or new files, never a mix); for a path the caller switches to the returned
+location. A failed
 rewrite leaves the old files untouched.
 """
 
@@ -68,11 +69,26 @@ def compact_table(spark: SparkSession, source_path: str, target_path: str,
     if new.count() != rows:
         raise RuntimeError(f"compaction of {source_path} lost rows; table left unchanged")
     if table_name:
-        spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{target_path}'")
-        spark.catalog.refreshTable(table_name)
+        switch_partitions(spark, table_name, target_path)
     return new
 
 
+def switch_partitions(spark: SparkSession, table_name: str, new_root: str) -> None:
+    """Point every partition of a catalog table at its folder under ``new_root``.
+
+    Each ``ALTER TABLE ... PARTITION ... SET LOCATION`` is one metastore
+    update, so a reader sees a partition's old files or its new ones, never a
+    mix; the table root moves last.
+    """
+    for row in spark.sql(f"SHOW PARTITIONS {table_name}").collect():
+        relative = row[0]
+        spec = ", ".join(f"{k}={v}" for k, v in (part.split("=", 1) for part in relative.split("/")))
+        spark.sql(f"ALTER TABLE {table_name} PARTITION ({spec}) "
+                  f"SET LOCATION '{new_root.rstrip('/')}/{relative}'")
+    spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{new_root}'")
+    spark.catalog.refreshTable(table_name)
+
+
 def compact_flight_files(spark: SparkSession, folder: str,
                          target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the folder's landed flight table into a new copy and return it."""
