@@ -103,3 +103,26 @@ def test_retry_intervals_match_pairwise_rule():
         assert _covered(starts, ends, t) == any(abs(t - s) <= w for s in seen)
         _cover(starts, ends, t - w, t + w)
         seen.append(t)
+
+
+def test_live_positions_survive_a_restart(spark, scratch):
+    # Two sends of landed report files; the stream is restarted between them.
+    flights = read_flights(spark, data_folder("odd"))
+    first, second = flights.randomSplit([0.6, 0.4], seed=3)
+    src = f"{scratch}/reports"
+    first.write.parquet(src)
+    from skytrack.schemas import FLIGHTS_TABLE
+
+    def run():
+        stream = spark.readStream.schema(FLIGHTS_TABLE).parquet(src)
+        q = live.start_current_positions(spark, stream, f"{scratch}/ck", available_now=True,
+                                         changes_path=f"{scratch}/changes")
+        q.awaitTermination()
+
+    run()
+    second.write.mode("append").parquet(src)
+    run()
+    got = live.current_positions(spark, f"{scratch}/ck")
+    want = latest_observation(flights)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(f"{scratch}/changes").select("batch_id").distinct().count() == 2
