@@ -126,3 +126,15 @@ def test_live_positions_survive_a_restart(spark, scratch):
     want = latest_observation(flights)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(f"{scratch}/changes").select("batch_id").distinct().count() == 2
+
+
+def test_ingest_can_drop_retries_first(spark, scratch):
+    from skytrack.streaming.ingest import start_flight_ingest
+    from skytrack.streaming.jobs_sql import RETRY_FREE_MESSAGES_SQL
+    from support import duckdb_views
+    folder = data_folder("sf0.001")
+    q = start_flight_ingest(spark, feed_jobs.feed_log(folder), f"{scratch}/flights", f"{scratch}/ck",
+                            available_now=True, drop_retries=True)
+    q.awaitTermination()
+    want = duckdb_views(folder).execute(f"SELECT count(*) FROM ({RETRY_FREE_MESSAGES_SQL})").fetchone()[0]
+    assert spark.read.parquet(f"{scratch}/flights").count() == want
