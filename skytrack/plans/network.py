@@ -57,7 +57,10 @@ def hops_from_hub(spark: SparkSession, folder: str) -> DataFrame:
     """Least number of flown routes from the busiest departure airport to each airport."""
     flights = read_flights(spark, folder)
     _, edges = route_graph(flights)
-    hub = busiest_departure_airport(flights)
+    hub_row = busiest_departure_airport(flights).first()
+    if hub_row is None:
+        return spark.createDataFrame([], "iata string, hops int, hub string")
+    hub = spark.createDataFrame([(hub_row[0],)], "node string")
     hops = bfs_hops(edges, hub)
     return hops.select(F.col("node").alias("iata"), F.col("hops").cast("int").alias("hops"),
-                       F.lit(hub.first()[0] if not hub.isEmpty() else None).cast("string").alias("hub"))
+                       F.lit(hub_row[0]).cast("string").alias("hub"))
