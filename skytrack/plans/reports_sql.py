@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from skytrack.functions.cleaning import SENTINELS
 from skytrack.plans.sql_parts import (AIRBORNE, AP, FIELDS, GROUNDED, LATEST, LOOKUP, NF,
-                                      NULLED_FIELDS, haversine, int_of, nulled, num,
-                                      route_km, zone_of)
+                                      haversine, int_of, nulled, num, route_km, zone_of)
 from skytrack.schemas import (FLIGHT_DOUBLE_MEASURES, FLIGHT_FIELDS, FLIGHT_INT_MEASURES,
                               FLIGHT_TEXT_FIELDS)
 
@@ -298,6 +297,3 @@ FROM flights
 
 # Compaction keeps every row and column.
 COMPACTED_FLIGHTS_SQL = "SELECT * FROM flights"
-
-# NULLED_FIELDS is re-exported for callers composing their own statements.
-__all__ = [n for n in dir() if n.endswith("_SQL")] + ["NULLED_FIELDS"]

@@ -152,6 +152,16 @@ def envelope_stamp(ts: Column) -> Column:
     return F.date_format(ts, ENVELOPE_TIME_FORMAT)
 
 
+def stamp_batch(df: DataFrame, at: Column | None = None, column: str = "timestamp") -> DataFrame:
+    """Give every row of a poll the same zone-less ISO stamp.
+
+    ``at`` is the poll clock (a timestamp column or literal); by default the
+    query's ``current_timestamp()``, which Spark evaluates once per query, so
+    all rows of a batch share it.
+    """
+    return df.withColumn(column, envelope_stamp(at if at is not None else F.current_timestamp()))
+
+
 def encode_envelope(stamp: Column, data: Column) -> Column:
     """UTF-8 JSON ``{"timestamp": stamp, "data": data}`` with NULLs written out, as binary."""
     env = F.struct(stamp.alias("timestamp"), data.alias("data"))

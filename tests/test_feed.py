@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from skytrack.sources import feed
 
 WHEN = dt.datetime(2026, 3, 2, 12, 0, 0)
@@ -55,3 +57,11 @@ def test_zone_tree_flattening_rules(spark):
         (2, "atlantic", None, 66.0, -10.0, -24.0),
         (3, "africa", None, 38.0, -36.0, 52.0),
     ]
+
+
+def test_poll_stamp_is_shared_by_a_batch(spark):
+    df = spark.range(50).repartition(5)
+    stamped = feed.stamp_batch(df)
+    assert stamped.select("timestamp").distinct().count() == 1
+    fixed = feed.stamp_batch(df, at=F.lit(WHEN))
+    assert fixed.select("timestamp").distinct().first()[0] == "2026-03-02T12:00:00.000000"
