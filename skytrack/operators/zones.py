@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skytrack.functions.geo import box_holds
 from skytrack.schemas import ZONE_CORNERS
 
-MAX_INLINE_BOXES = 4096
+MAX_INLINE_BOXES = 256
 GRID_DEGREES = 5.0
 
 
