@@ -19,35 +19,46 @@ GAP_SECONDS = 600
 MAX_SPEED_KMH = 1500.0
 
 
-def track_points(flights: DataFrame) -> DataFrame:
-    """Distinct (id, time, latitude, longitude) with all four non-NULL."""
+def report_points(flights: DataFrame) -> DataFrame:
+    """(id, time, latitude, longitude) of every report with all four non-NULL (repeats kept)."""
     return (flights.select(null_sentinel("id").alias("id"), "time",
                            read_double("latitude").alias("latitude"),
                            read_double("longitude").alias("longitude"))
             .where(F.col("id").isNotNull() & F.col("time").isNotNull()
-                   & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-            .distinct())
+                   & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+
+
+def track_points(flights: DataFrame) -> DataFrame:
+    """Distinct (id, time, latitude, longitude) with all four non-NULL."""
+    return report_points(flights).distinct()
 
 
-def _legs(points: DataFrame, carry=()) -> DataFrame:
-    pairs = consecutive_pairs(points, "id", ["time", "latitude", "longitude"], carry)
+def _legs(points: DataFrame, carry=(), distinct: bool = False) -> DataFrame:
+    pairs = consecutive_pairs(points, "id", ["time", "latitude", "longitude"], carry,
+                              distinct=distinct)
     return pairs.withColumn("leg_km", haversine_km("prev_latitude", "prev_longitude",
                                                    "latitude", "longitude"))
 
 
 def flown_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """Length of each flight's track: sum of legs between consecutive distinct positions."""
-    points = track_points(read_flights(spark, folder))
-    legs = _legs(points)
-    parts = (points.select("id", F.lit(1).alias("n"), F.lit(0.0).alias("km"))
-             .unionByName(legs.select("id", F.lit(0).alias("n"), F.col("leg_km").alias("km"))))
-    return parts.groupBy("id").agg(F.sum("n").cast("bigint").alias("reports"),
-                                   F.sum("km").alias("flown_km"))
+    """Length of each flight's track: sum of legs between consecutive distinct positions.
+
+    A track of n distinct points has n - 1 legs, so the per-flight sums come
+    from the legs (partially aggregated before their shuffle) and flights
+    with a single point are added from the distinct ids.
+    """
+    points = report_points(read_flights(spark, folder))
+    per_flight = _legs(points, distinct=True).groupBy("id").agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("leg_km").alias("km"))
+    ids = points.select("id").distinct()
+    return (ids.join(per_flight, "id", "left")
+            .select("id", (F.coalesce("legs", F.lit(0)) + 1).cast("bigint").alias("reports"),
+                    F.coalesce("km", F.lit(0.0)).alias("flown_km")))
 
 
 def implied_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive reports whose positions imply more than 1,500 km/h."""
-    legs = _legs(track_points(read_flights(spark, folder))).where(
+    legs = _legs(report_points(read_flights(spark, folder)), distinct=True).where(
         F.col("time") != F.col("prev_time"))
     speed = F.col("leg_km") / ((F.col("time") - F.col("prev_time")) / F.lit(3600.0))
     return (legs.select("id", F.col("prev_time").alias("from_time"), F.col("time").alias("to_time"),
@@ -59,8 +70,8 @@ def report_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Periods longer than ten minutes without a report from a flight."""
     times = (read_flights(spark, folder)
              .select(null_sentinel("id").alias("id"), "time")
-             .where(F.col("id").isNotNull() & F.col("time").isNotNull()).distinct())
-    pairs = consecutive_pairs(times, "id", ["time"])
+             .where(F.col("id").isNotNull() & F.col("time").isNotNull()))
+    pairs = consecutive_pairs(times, "id", ["time"], distinct=True)
     gap = F.col("time") - F.col("prev_time")
     return (pairs.where(gap > GAP_SECONDS)
             .select("id", F.col("prev_time").alias("gap_start"), F.col("time").alias("gap_end"),
@@ -82,9 +93,10 @@ def takeoffs_landings(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_changes(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Consecutive distinct points of a flight whose zones differ (NULL is a zone of its own)."""
-    points = track_points(flights)
+    points = report_points(flights)
     tagged = tag_zone(points, F.col("latitude"), F.col("longitude"), zones, out="zone")
-    pairs = consecutive_pairs(tagged, "id", ["time", "latitude", "longitude"], carry=["zone"])
+    pairs = consecutive_pairs(tagged, "id", ["time", "latitude", "longitude"], carry=["zone"],
+                              distinct=True)
     return (pairs.where(~F.col("zone").eqNullSafe(F.col("prev_zone")))
             .select("id", "time", "latitude", "longitude",
                     F.col("prev_zone").alias("from_zone"), F.col("zone").alias("to_zone")))
