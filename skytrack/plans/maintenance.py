@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytrack.functions.timecols import utc_calendar_parts
 from skytrack.schemas import FLIGHT_FIELDS, PARTITION_COLUMNS
 from skytrack.session import scratch_path
 from skytrack.sources.tables import read_flights
@@ -99,9 +100,7 @@ def compact_flight_files(spark: SparkSession, folder: str,
 
 def by_report_time(flights: DataFrame) -> DataFrame:
     """The 18 report fields with year/month/day/hour of the report's own UTC time."""
-    ts = F.timestamp_seconds(F.col("time").cast("long"))
-    return flights.select(*FLIGHT_FIELDS, F.year(ts).alias("year"), F.month(ts).alias("month"),
-                          F.dayofmonth(ts).alias("day"), F.hour(ts).alias("hour"))
+    return flights.select(*FLIGHT_FIELDS, *utc_calendar_parts("time"))
 
 
 def repartition_by_report_time(spark: SparkSession, folder: str) -> DataFrame:

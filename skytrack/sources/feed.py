@@ -148,8 +148,8 @@ def finite_or_null(c: Column) -> Column:
 # --- envelopes -------------------------------------------------------------------
 
 def envelope_stamp(ts: Column) -> Column:
-    """Zone-less ISO text of a timestamp in the session (UTC) clock."""
-    return F.date_format(ts, ENVELOPE_TIME_FORMAT)
+    """Zone-less ISO text of a timestamp's UTC wall clock, whatever the session zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), ENVELOPE_TIME_FORMAT)
 
 
 def stamp_batch(df: DataFrame, at: Column | None = None, column: str = "timestamp") -> DataFrame:
@@ -173,9 +173,14 @@ def decode_envelope(value: Column, schema) -> Column:
     return F.from_json(value.cast("string"), schema)
 
 
+def envelope_wall_clock(text: Column) -> Column:
+    """Envelope timestamp text as a zone-less wall clock (TIMESTAMP_NTZ); NULL when unreadable."""
+    return text.try_cast("timestamp_ntz")
+
+
 def envelope_time(text: Column) -> Column:
-    """Envelope timestamp text read as a UTC timestamp; NULL when unreadable."""
-    return text.try_cast("timestamp")
+    """Envelope timestamp text read as a UTC instant, whatever the session zone."""
+    return F.from_utc_timestamp(envelope_wall_clock(text).cast("timestamp"), F.current_timezone())
 
 
 def decode_flight_messages(messages: DataFrame) -> DataFrame:
@@ -183,7 +188,8 @@ def decode_flight_messages(messages: DataFrame) -> DataFrame:
     env = decode_envelope(F.col("value"), FLIGHT_ENVELOPE).alias("env")
     decoded = messages.select(env)
     return decoded.select(*[F.col(f"env.data.{c}").alias(c) for c in FLIGHT_FIELDS],
-                          envelope_time(F.col("env.timestamp")).alias("fetched_at"))
+                          envelope_time(F.col("env.timestamp")).alias("fetched_at"),
+                          envelope_wall_clock(F.col("env.timestamp")).alias("fetched_utc"))
 
 
 def encode_flight_rows(flights: DataFrame, stamp: Column) -> DataFrame:
