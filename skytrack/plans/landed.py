@@ -18,9 +18,12 @@ def clean_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clean_flights(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write the typed table partitioned like its input and return it as read back."""
+    """Write the typed table partitioned like its input and return it as read back.
+
+    ``out_path`` must not exist yet; nothing already there is replaced.
+    """
     clean = observations.clean_flights(read_flights(spark, folder))
-    (clean.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+    (clean.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS)
      .parquet(out_path))
     return spark.read.parquet(out_path)
 
