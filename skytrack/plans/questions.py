@@ -49,10 +49,20 @@ def exact_ratio(numerator, denominator) -> F.Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def _latest(flights: DataFrame, latest: DataFrame | None) -> DataFrame:
+    """The latest report per flight, unless the caller computed it already."""
+    return latest if latest is not None else latest_observation(flights)
+
+
+def _lookup(airports: DataFrame, zones: DataFrame, lookup: DataFrame | None) -> DataFrame:
+    """The airport lookup, unless the caller computed it already."""
+    return lookup if lookup is not None else airport_lookup(airports, zones)
+
+
 # Q1 -----------------------------------------------------------------------
 
-def top_airline(flights: DataFrame) -> DataFrame:
-    airborne = latest_observation(flights).where(is_airborne() & F.col("airline_icao").isNotNull())
+def top_airline(flights: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    airborne = _latest(flights, latest).where(is_airborne() & F.col("airline_icao").isNotNull())
     counts = airborne.groupBy("airline_icao").agg(F.count(F.lit(1)).alias("count"))
     return keep_max_ties(counts, "count")
 
@@ -65,9 +75,10 @@ def top_airline_as_written(flights: DataFrame) -> DataFrame:
 
 # Q2 -----------------------------------------------------------------------
 
-def regional_leader(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
-    lookup = airport_lookup(airports, zones)
-    airborne = latest_observation(flights).where(is_airborne() & F.col("airline_iata").isNotNull())
+def regional_leader(flights: DataFrame, airports: DataFrame, zones: DataFrame,
+                    latest: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    lookup = _lookup(airports, zones, lookup)
+    airborne = _latest(flights, latest).where(is_airborne() & F.col("airline_iata").isNotNull())
     per_route = airborne.groupBy("origin_airport_iata", "destination_airport_iata",
                                  "airline_iata").agg(F.count(F.lit(1)).alias("n"))
     routed = attach_endpoints(per_route, lookup, how="inner")
@@ -110,19 +121,22 @@ def regional_leader_as_written(flights: DataFrame, airports: DataFrame,
 
 # Q3 / Q4 ------------------------------------------------------------------
 
-def _airborne_routes(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
-    lookup = airport_lookup(airports, zones)
-    airborne = latest_observation(flights).where(is_airborne())
+def _airborne_routes(flights: DataFrame, airports: DataFrame, zones: DataFrame,
+                     latest: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    lookup = _lookup(airports, zones, lookup)
+    airborne = _latest(flights, latest).where(is_airborne())
     return attach_endpoints(airborne, lookup, how="inner")
 
 
-def longest_route(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
-    routes = _airborne_routes(flights, airports, zones)
+def longest_route(flights: DataFrame, airports: DataFrame, zones: DataFrame,
+                  latest: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    routes = _airborne_routes(flights, airports, zones, latest, lookup)
     return _route_row(top1(routes, [F.desc_nulls_last("distance"), F.asc("id")]))
 
 
-def latest_report(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
-    routes = _airborne_routes(flights, airports, zones)
+def latest_report(flights: DataFrame, airports: DataFrame, zones: DataFrame,
+                  latest: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    routes = _airborne_routes(flights, airports, zones, latest, lookup)
     return _route_row(top1(routes, [F.desc_nulls_last("time"), F.asc("id")]))
 
 
@@ -164,9 +178,10 @@ def latest_report_as_written(flights: DataFrame, airports: DataFrame) -> DataFra
 
 # Q5 -----------------------------------------------------------------------
 
-def mean_distance(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:
-    lookup = airport_lookup(airports, zones)
-    latest = latest_observation(flights)
+def mean_distance(flights: DataFrame, airports: DataFrame, zones: DataFrame,
+                  latest: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    lookup = _lookup(airports, zones, lookup)
+    latest = _latest(flights, latest)
     per_route = latest.groupBy("origin_airport_iata", "destination_airport_iata").agg(
         F.count(F.lit(1)).alias("n"))
     routed = attach_endpoints(per_route, lookup, how="inner")
@@ -228,8 +243,8 @@ def mean_distance_as_written(flights: DataFrame, airports: DataFrame,
 
 # Q6 -----------------------------------------------------------------------
 
-def mean_time(flights: DataFrame, zones: DataFrame) -> DataFrame:
-    latest = latest_observation(flights)
+def mean_time(flights: DataFrame, zones: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    latest = _latest(flights, latest)
     tagged = tag_zone(latest, read_double("latitude"), read_double("longitude"), zones,
                       out="continent")
     return tagged.groupBy("continent").agg(_exact_mean(F.col("time")).alias("average_time"))
@@ -244,8 +259,8 @@ def mean_time_as_written(flights: DataFrame, zones: DataFrame) -> DataFrame:
 
 # Q7 -----------------------------------------------------------------------
 
-def top_aircraft(flights: DataFrame) -> DataFrame:
-    airborne = latest_observation(flights).where(is_airborne() & F.col("aircraft_code").isNotNull())
+def top_aircraft(flights: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    airborne = _latest(flights, latest).where(is_airborne() & F.col("aircraft_code").isNotNull())
     counts = airborne.groupBy("aircraft_code").agg(F.count(F.lit(1)).alias("count"))
     return top1(counts, [F.desc("count"), F.asc("aircraft_code")])
 
@@ -264,8 +279,8 @@ def _top_models(counts: DataFrame) -> DataFrame:
     return best.orderBy(F.desc("airline_iata"), F.desc("count"), F.asc("aircraft_code"))
 
 
-def top_models(flights: DataFrame) -> DataFrame:
-    latest = latest_observation(flights).where(
+def top_models(flights: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    latest = _latest(flights, latest).where(
         F.col("airline_iata").isNotNull() & F.col("aircraft_code").isNotNull())
     return _top_models(latest.groupBy("airline_iata", "aircraft_code").agg(
         F.count(F.lit(1)).alias("count")))
