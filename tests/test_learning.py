@@ -28,3 +28,17 @@ def test_report_holds_every_question_in_both_variants(spark):
     pairs = {(r["question"], r["variant"]) for r in out.select("question", "variant").distinct().collect()}
     assert {q for q, _ in pairs} <= {f"{c}_{n}" for c, n in report.QUESTIONS}
     assert {v for _, v in pairs} <= {"fixed", "as_written"}
+
+
+def test_report_equals_the_question_jobs(spark):
+    from pyspark.sql import functions as F
+    from skytrack.plans import questions
+    folder = data_folder("sf0.001")
+    got = {tuple(r) for r in report.analysis_report(spark, folder).collect()}
+    want = set()
+    for code, name in report.QUESTIONS:
+        for variant, suffix in (("fixed", ""), ("as_written", "_as_written")):
+            df = getattr(questions, f"{code}_{name}{suffix}")(spark, folder)
+            rows = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})).collect()
+            want |= {(f"{code}_{name}", variant, r[0]) for r in rows}
+    assert got == want
