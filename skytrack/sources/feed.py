@@ -9,7 +9,7 @@ schemas, the way the ingest reads them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrack.schemas import (AIRPORT_FIELDS, FLIGHT_ENVELOPE, FLIGHT_FIELDS,
@@ -120,24 +120,28 @@ def flatten_zones(payloads: DataFrame) -> DataFrame:
     A zone with a ``subzones`` key contributes only its subzones (none when
     that object is empty); deeper levels are ignored; a missing or
     non-numeric corner is NULL and never inherited. ``zone_ord`` numbers the
-    boxes of a payload from 0 in the key order of the text.
+    boxes of a payload from 0 in the key order of the text: each zone becomes
+    its list of boxes, the lists are concatenated in order, and the position
+    in the concatenation is the box's number, all within the payload's row.
     """
     tree = F.from_json("payload", ZONE_TREE_SCHEMA)
-    zones = (payloads.where(F.col("kind") == "zones")
-             .select("fetch_id", "fetched_at", F.posexplode(tree).alias("zpos", "zone", "z")))
-    own = F.array(F.struct(F.lit(None).cast("string").alias("subzone"),
-                           *[F.col(f"z.{c}").alias(c) for c in ZONE_CORNERS]))
-    subs = F.transform(F.map_entries("z.subzones"),
-                       lambda e: F.struct(e["key"].alias("subzone"),
-                                          *[e["value"][c].alias(c) for c in ZONE_CORNERS]))
-    boxes = (zones.select("fetch_id", "fetched_at", "zpos", "zone",
-                          F.posexplode(F.when(F.col("z.subzones").isNull(), own).otherwise(subs))
-                          .alias("spos", "b")))
-    # A payload's zone tree is one small group; the window numbers its boxes.
-    order = Window.partitionBy("fetch_id").orderBy("zpos", "spos")
-    return boxes.select("fetch_id", (F.row_number().over(order) - 1).cast("int").alias("zone_ord"),
-                        "fetched_at", "zone", "b.subzone",
-                        *[finite_or_null(F.col(f"b.{c}")).alias(c) for c in ZONE_CORNERS])
+
+    def box(zone, subzone, corners):
+        return F.struct(zone.alias("zone"), subzone.alias("subzone"),
+                        *[corners[c].alias(c) for c in ZONE_CORNERS])
+
+    def zone_boxes(entry):
+        own = F.array(box(entry["key"], F.lit(None).cast("string"), entry["value"]))
+        subs = F.transform(F.map_entries(entry["value"]["subzones"]),
+                           lambda sub: box(entry["key"], sub["key"], sub["value"]))
+        return F.when(entry["value"]["subzones"].isNull(), own).otherwise(subs)
+
+    boxes = F.flatten(F.transform(F.map_entries(tree), zone_boxes))
+    rows = (payloads.where(F.col("kind") == "zones")
+            .select("fetch_id", "fetched_at", F.posexplode(boxes).alias("zone_ord", "b")))
+    return rows.select("fetch_id", F.col("zone_ord").cast("int").alias("zone_ord"), "fetched_at",
+                       "b.zone", "b.subzone",
+                       *[finite_or_null(F.col(f"b.{c}")).alias(c) for c in ZONE_CORNERS])
 
 
 def finite_or_null(c: Column) -> Column:
