@@ -193,16 +193,23 @@ def airport_snapshot(messages: DataFrame) -> DataFrame:
 def zone_snapshot(messages: DataFrame) -> DataFrame:
     """Newest zone send with ``zone_ord`` = message position by (partition, offset).
 
-    The zone list is a small lookup that does not grow with the traffic, so
-    numbering it with one global window is bounded.
+    Messages are numbered within their topic partition, and each partition
+    starts after the message count of the partitions before it (a table of
+    one row per topic partition), so no step gathers the whole send into one
+    task.
     """
     from pyspark.sql import Window
     send = newest_send(messages.where(F.col("topic") == "zones"), ZONE_ENVELOPE, ZONE_FIELDS)
-    order = Window.orderBy("kafka_partition", "kafka_offset")
-    return send.select("zone", "subzone",
-                       *[feed.finite_or_null(F.col(c)).alias(c) for c in ZONE_CORNERS],
-                       (F.row_number().over(order) - 1).cast("int").alias("zone_ord"),
-                       "fetched_at")
+    counts = send.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("n"))
+    starts = counts.select(
+        "kafka_partition",
+        (F.sum("n").over(Window.orderBy("kafka_partition")) - F.col("n")).alias("start"))
+    within = F.row_number().over(Window.partitionBy("kafka_partition").orderBy("kafka_offset"))
+    numbered = send.withColumn("pos", within - 1).join(starts, "kafka_partition")
+    return numbered.select("zone", "subzone",
+                           *[feed.finite_or_null(F.col(c)).alias(c) for c in ZONE_CORNERS],
+                           (F.col("start") + F.col("pos")).cast("int").alias("zone_ord"),
+                           "fetched_at")
 
 
 def snapshot_airlines(spark: SparkSession, folder: str) -> DataFrame:

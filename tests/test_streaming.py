@@ -138,3 +138,20 @@ def test_ingest_can_drop_retries_first(spark, scratch):
     q.awaitTermination()
     want = duckdb_views(folder).execute(f"SELECT count(*) FROM ({RETRY_FREE_MESSAGES_SQL})").fetchone()[0]
     assert spark.read.parquet(f"{scratch}/flights").count() == want
+
+
+def test_zone_snapshot_numbers_across_topic_partitions(spark):
+    import datetime as dt
+    # Made-up zone messages of one send spread over two topic partitions, plus an older send.
+    def msg(part, off, ts, zone):
+        value = json.dumps({"timestamp": ts, "data": {"zone": zone, "subzone": None, "tl_y": 1.0,
+                                                      "tl_x": "2", "br_y": 0, "br_x": None}})
+        return ("zones", part, off, dt.datetime(2026, 3, 2), None, value.encode())
+    rows = [msg(1, 0, "2026-03-02T00:00:00", "c"), msg(0, 5, "2026-03-02T00:00:00", "b"),
+            msg(0, 2, "2026-03-02T00:00:00", "a"), msg(1, 7, "2026-03-02T00:00:00", "d"),
+            msg(0, 0, "2026-03-01T00:00:00", "old")]
+    msgs = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, "
+                                 "kafka_ts timestamp, key binary, value binary")
+    got = feed_jobs.zone_snapshot(msgs).orderBy("zone_ord").collect()
+    assert [(r["zone_ord"], r["zone"]) for r in got] == [(0, "a"), (1, "b"), (2, "c"), (3, "d")]
+    assert (got[0]["tl_y"], got[0]["tl_x"], got[0]["br_y"], got[0]["br_x"]) == (1.0, None, 0.0, None)
