@@ -45,10 +45,12 @@ def clean_flights(flights: DataFrame) -> DataFrame:
 
 
 def is_airborne(on_ground: str | Column = "on_ground") -> Column:
+    """on_ground reads as the number 0."""
     return reads_as_zero(on_ground)
 
 
 def is_grounded(on_ground: str | Column = "on_ground") -> Column:
+    """on_ground reads as a number other than 0."""
     return reads_as_nonzero(on_ground)
 
 

@@ -9,6 +9,7 @@ from skytrack.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Print the analysis report of a dataset folder."""
     args = sys.argv[1:] if argv is None else argv
     if len(args) != 1:
         raise SystemExit("usage: python -m skytrack.plans <dataset folder>")

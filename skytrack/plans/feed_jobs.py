@@ -181,11 +181,13 @@ def newest_send(messages: DataFrame, envelope_schema, fields: list[str]) -> Data
 
 
 def airline_snapshot(messages: DataFrame) -> DataFrame:
+    """Newest complete send of the airlines topic: name, code, icao, fetched_at."""
     send = newest_send(messages.where(F.col("topic") == "airlines"), AIRLINE_ENVELOPE, AIRLINE_FIELDS)
     return send.select(*AIRLINE_FIELDS, "fetched_at")
 
 
 def airport_snapshot(messages: DataFrame) -> DataFrame:
+    """Newest complete send of the airports topic: the six fields and fetched_at."""
     send = newest_send(messages.where(F.col("topic") == "airports"), AIRPORT_ENVELOPE, AIRPORT_FIELDS)
     return send.select(*AIRPORT_FIELDS, "fetched_at")
 

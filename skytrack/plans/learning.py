@@ -30,6 +30,7 @@ HOLDOUT_BUCKETS = 5
 
 
 def airborne_points(flights: DataFrame) -> DataFrame:
+    """Airborne report positions with their unit-sphere coordinates."""
     rows = flight_fields_nulled(flights).where(is_airborne() & F.col("id").isNotNull())
     pts = rows.select("id", read_double("latitude").alias("lat"), read_double("longitude").alias("lon"))
     pts = pts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())

@@ -62,12 +62,14 @@ def _lookup(airports: DataFrame, zones: DataFrame, lookup: DataFrame | None) ->
 # Q1 -----------------------------------------------------------------------
 
 def top_airline(flights: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Airlines with the most airborne flights by latest report (all tied leaders)."""
     airborne = _latest(flights, latest).where(is_airborne() & F.col("airline_icao").isNotNull())
     counts = airborne.groupBy("airline_icao").agg(F.count(F.lit(1)).alias("count"))
     return keep_max_ties(counts, "count")
 
 
 def top_airline_as_written(flights: DataFrame) -> DataFrame:
+    """Airlines with the most airborne observations with an id (all tied leaders)."""
     rows = flight_fields_nulled(flights).where(is_airborne() & F.col("airline_icao").isNotNull())
     counts = rows.groupBy("airline_icao").agg(F.count("id").alias("count"))
     return keep_max_ties(counts, "count")
@@ -77,6 +79,7 @@ def top_airline_as_written(flights: DataFrame) -> DataFrame:
 
 def regional_leader(flights: DataFrame, airports: DataFrame, zones: DataFrame,
                     latest: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    """Per continent, the airline with most airborne flights between two airports of that continent."""
     lookup = _lookup(airports, zones, lookup)
     airborne = _latest(flights, latest).where(is_airborne() & F.col("airline_iata").isNotNull())
     per_route = airborne.groupBy("origin_airport_iata", "destination_airport_iata",
@@ -130,12 +133,14 @@ def _airborne_routes(flights: DataFrame, airports: DataFrame, zones: DataFrame,
 
 def longest_route(flights: DataFrame, airports: DataFrame, zones: DataFrame,
                   latest: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    """The airborne flight with the longest known route (ties: smallest id)."""
     routes = _airborne_routes(flights, airports, zones, latest, lookup)
     return _route_row(top1(routes, [F.desc_nulls_last("distance"), F.asc("id")]))
 
 
 def latest_report(flights: DataFrame, airports: DataFrame, zones: DataFrame,
                   latest: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    """The airborne flight with a known route and the latest report time (ties: smallest id)."""
     routes = _airborne_routes(flights, airports, zones, latest, lookup)
     return _route_row(top1(routes, [F.desc_nulls_last("time"), F.asc("id")]))
 
@@ -171,6 +176,7 @@ def longest_route_as_written(flights: DataFrame, airports: DataFrame) -> DataFra
 
 
 def latest_report_as_written(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The grounded observation with a distance and the greatest report time."""
     grounded = flight_fields_nulled(flights).where(is_grounded())
     routes = _route_rows_as_written(grounded, airports).where(F.col("distance").isNotNull())
     return _route_row(top1(routes, [F.desc_nulls_last("time"), F.asc_nulls_last("id")]))
@@ -180,6 +186,7 @@ def latest_report_as_written(flights: DataFrame, airports: DataFrame) -> DataFra
 
 def mean_distance(flights: DataFrame, airports: DataFrame, zones: DataFrame,
                   latest: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    """Mean route distance per origin continent, one flight one vote, NULL continent first."""
     lookup = _lookup(airports, zones, lookup)
     latest = _latest(flights, latest)
     per_route = latest.groupBy("origin_airport_iata", "destination_airport_iata").agg(
@@ -244,6 +251,7 @@ def mean_distance_as_written(flights: DataFrame, airports: DataFrame,
 # Q6 -----------------------------------------------------------------------
 
 def mean_time(flights: DataFrame, zones: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Mean report time per continent of each flight's latest position."""
     latest = _latest(flights, latest)
     tagged = tag_zone(latest, read_double("latitude"), read_double("longitude"), zones,
                       out="continent")
@@ -251,6 +259,7 @@ def mean_time(flights: DataFrame, zones: DataFrame, latest: DataFrame | None = N
 
 
 def mean_time_as_written(flights: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean report time per as-written continent of every observation."""
     rows = flights.select(read_double(null_sentinel("latitude")).alias("lat"),
                           read_double(null_sentinel("longitude")).alias("lon"), "time")
     tagged = tag_zone_as_written(rows, F.col("lat"), F.col("lon"), zones, out="continent")
@@ -260,12 +269,14 @@ def mean_time_as_written(flights: DataFrame, zones: DataFrame) -> DataFrame:
 # Q7 -----------------------------------------------------------------------
 
 def top_aircraft(flights: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """The model with most airborne flights by latest report (ties: smallest code)."""
     airborne = _latest(flights, latest).where(is_airborne() & F.col("aircraft_code").isNotNull())
     counts = airborne.groupBy("aircraft_code").agg(F.count(F.lit(1)).alias("count"))
     return top1(counts, [F.desc("count"), F.asc("aircraft_code")])
 
 
 def top_aircraft_as_written(flights: DataFrame) -> DataFrame:
+    """The model with most airborne observations; a NULL model may win."""
     rows = flight_fields_nulled(flights).where(is_airborne())
     counts = rows.groupBy("aircraft_code").agg(F.count("id").alias("count"))
     return top1(counts, [F.desc("count"), F.asc_nulls_last("aircraft_code")])
@@ -280,6 +291,7 @@ def _top_models(counts: DataFrame) -> DataFrame:
 
 
 def top_models(flights: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Per airline, its three most flown models by latest report, airline descending."""
     latest = _latest(flights, latest).where(
         F.col("airline_iata").isNotNull() & F.col("aircraft_code").isNotNull())
     return _top_models(latest.groupBy("airline_iata", "aircraft_code").agg(
@@ -287,6 +299,7 @@ def top_models(flights: DataFrame, latest: DataFrame | None = None) -> DataFrame
 
 
 def top_models_as_written(flights: DataFrame) -> DataFrame:
+    """Per airline, its three models with most observations, airline descending."""
     rows = flight_fields_nulled(flights).where(
         F.col("airline_iata").isNotNull() & F.col("aircraft_code").isNotNull())
     return _top_models(rows.groupBy("airline_iata", "aircraft_code").agg(

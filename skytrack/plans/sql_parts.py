@@ -39,6 +39,7 @@ def haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 def route_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """Great-circle km truncated to int."""
     return f"CAST(floor({haversine(lat1, lon1, lat2, lon2)}) AS INTEGER)"
 
 

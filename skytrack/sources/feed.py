@@ -35,15 +35,18 @@ def json_type(value: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
+    """The VARIANT holds a JSON object."""
     return F.coalesce(json_type(value).startswith("OBJECT"), F.lit(False))
 
 
 def is_json_integer(value: Column) -> Column:
+    """The VARIANT holds a JSON integer."""
     t = json_type(value)
     return F.coalesce(t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
 
 
 def is_json_number(value: Column) -> Column:
+    """The VARIANT holds a JSON number."""
     t = json_type(value)
     return F.coalesce(t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
                       F.lit(False))

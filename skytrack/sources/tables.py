@@ -17,10 +17,12 @@ from skytrack.schemas import FLIGHT_FIELDS, PARTITION_COLUMNS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named table in a dataset folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A named table of a dataset folder."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -30,14 +32,17 @@ def read_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The airports lookup (all sends, as landed)."""
     return read_table(spark, folder, "airports")
 
 
 def read_airlines(spark: SparkSession, folder: str) -> DataFrame:
+    """The airlines lookup (all sends, as landed)."""
     return read_table(spark, folder, "airlines")
 
 
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone boxes with their match order."""
     return read_table(spark, folder, "zones")
 
 

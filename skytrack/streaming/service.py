@@ -15,6 +15,7 @@ from skytrack.streaming.jobs import run_ingest_service
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Start the ingest program and wait until it is stopped."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", help="bootstrap servers of the feed's Kafka cluster")
