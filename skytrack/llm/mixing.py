@@ -79,23 +79,23 @@ def pack(rows: DataFrame, block: int) -> DataFrame:
                          (low - F.col("block") * block).alias("at"), (high - low).alias("words"))
 
 
-def permuted(df: DataFrame, index: str, size: Column, seed: list[Column]) -> DataFrame:
-    """Replace ``index`` in [0, size) with its place in a pseudorandom permutation.
+def permuted(index: Column, size: Column, seed: list[Column]) -> Column:
+    """Place of ``index`` in a pseudorandom permutation of [0, size).
 
     Each round writes the index as a pair (x, y) and shifts x by a hash of y,
     then y by a hash of x, which can be undone; what does not fit the pairs is
     moved into them by a rotation.
     """
-    df = df.withColumn("domain", size).withColumn("a", F.greatest(F.lit(1), F.floor(F.sqrt("domain"))))
-    df = df.withColumn("b", F.floor(F.col("domain") / F.col("a")))
-    for r in range(_ROUNDS):
-        shift = lambda part, by: F.pmod(F.xxhash64(F.lit(r), *seed, F.col(part)), F.greatest(F.lit(1), by))
-        df = df.withColumn("x", F.floor(F.col(index) / F.col("b"))).withColumn("y", F.col(index) % F.col("b"))
-        df = df.withColumn("x2", (F.col("x") + shift("y", F.col("a"))) % F.col("a"))
-        df = df.withColumn("y2", (F.col("y") + shift("x2", F.col("b"))) % F.col("b"))
-        moved = F.when(F.col(index) < F.col("a") * F.col("b"), F.col("x2") * F.col("b") + F.col("y2")).otherwise(F.col(index))
-        df = df.withColumn(index, (moved + F.floor(F.col("domain") / 3) + r + 1) % F.col("domain"))
-    return df.drop("domain", "a", "b", "x", "y", "x2", "y2")
+    a = F.greatest(F.lit(1), F.floor(F.sqrt(size)))
+    b = F.floor(size / a)
+
+    def shifted(i: Column, r: Column) -> Column:
+        y = i % b
+        x = (F.floor(i / b) + F.pmod(F.xxhash64(r, *seed, y), a)) % a
+        pair = x * b + (y + F.pmod(F.xxhash64(r, *seed, x), b)) % b
+        return (F.when(i < a * b, pair).otherwise(i) + F.floor(size / 3) + r + 1) % size
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), index, shifted)
 
 
 def draw_slots(spark: SparkSession, targets: DataFrame, block: int, shard_slots: int, seed: int) -> DataFrame:
@@ -139,10 +139,10 @@ def draw_slots(spark: SparkSession, targets: DataFrame, block: int, shard_slots:
     slots = slots.withColumn("take", F.least(F.lit(block), until - F.col("block") * block))
     # The last, shorter block of a source keeps its place at the end of each pass.
     whole = F.floor(F.col("source_size") / block)
-    mixed = permuted(slots.where(F.col("block") < whole), "block", whole,
-                     [F.lit(seed), F.col("source_no"), F.col("turn")])
-    columns = ["shard", F.xxhash64(F.lit(seed), "source_no", "n").alias("slot"), "source_no", "block", "take"]
-    return mixed.select(*columns).unionByName(slots.where(F.col("block") >= whole).select(*columns))
+    place = F.when(F.col("block") < whole, permuted(
+        F.col("block"), whole, [F.lit(seed), F.col("source_no"), F.col("turn")])).otherwise(F.col("block"))
+    return slots.select("shard", F.xxhash64(F.lit(seed), "source_no", "n").alias("slot"), "source_no",
+                        place.alias("block"), "take")
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
