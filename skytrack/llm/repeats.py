@@ -28,8 +28,8 @@ from skytrack.llm.words import _BASE, _BASE_INVERSE, _BYTE_VALUES, SEGMENT_BYTES
 LENGTH = 400
 GRAM = 160
 _PLACE = np.uint64((1 << 22) - 1)
-RUNS = "array<struct<anchor: bigint, content: bigint, begin: bigint, width: int>>"
-STRINGS = "array<struct<anchor: bigint, content: bigint, begin: bigint>>"
+RUNS = "array<struct<anchor: bigint, content: bigint, begin: int, width: int>>"
+STRINGS = "array<struct<anchor: int, content: bigint, begin: int>>"
 
 
 class Runs:
@@ -88,7 +88,7 @@ def find_runs(text: Column, length: int = LENGTH, gram: int = GRAM) -> Column:
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
         rows = pa.StructArray.from_arrays(
             [pa.array(columns[0].view(np.int64)), pa.array(columns[1].view(np.int64)),
-             pa.array(columns[2]), pa.array(columns[3].astype(np.int32))], ["anchor", "content", "begin", "width"])
+             pa.array(columns[2].astype(np.int32)), pa.array(columns[3].astype(np.int32))], ["anchor", "content", "begin", "width"])
         return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), rows)
 
     return runs(text)
@@ -117,7 +117,9 @@ def find_strings(text: Column, runs: Column, length: int = LENGTH, gram: int = G
                 count += len(at)
             ends.append(ends[-1] + count)
         columns = [np.concatenate(c) for c in zip(*rows)] if rows else [np.zeros(0, np.int64)] * 3
-        found = pa.StructArray.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["anchor", "content", "begin"])
+        found = pa.StructArray.from_arrays(
+            [pa.array((columns[0].view(np.int64) >> 32).astype(np.int32)), pa.array(columns[1].view(np.int64)),
+             pa.array(columns[2].astype(np.int32))], ["anchor", "content", "begin"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     return strings(text, runs)
@@ -125,7 +127,7 @@ def find_strings(text: Column, runs: Column, length: int = LENGTH, gram: int = G
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """``key, spans``: stretches of bytes (begin, end) of each text that are repeated.
+    """``key, begins, ends``: stretches of bytes of each text that are repeated.
 
     Stretches may overlap. Texts without any are left out. Keys are unique and
     not NULL; matches never cross texts.
@@ -146,26 +148,26 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
     partly = (strings.withColumn("n", F.count("*").over(same)).where("n > 1")
               .select("key", "begin", (F.col("begin") + length).alias("end")))
     whole = judged.where("whole").select("key", "begin", (F.col("begin") + F.col("width") + length).alias("end"))
-    return partly.unionByName(whole).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    return partly.unionByName(whole).groupBy("key").agg(F.collect_list("begin").alias("begins"),
+                                                        F.collect_list("end").alias("ends"))
 
 
-def without_spans(text: Column, spans: Column) -> Column:
+def without_spans(text: Column, begins: Column, ends: Column) -> Column:
     """Struct ``kept`` (remaining bytes), ``n_removed`` and ``n_spans`` (maximal removed stretches)."""
 
     @F.arrow_udf("kept binary, n_removed bigint, n_spans bigint")
-    def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(column: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
         kept, removed, stretches = [], [], []
-        for text, marked in zip(column, spans):
+        for text, begin, end in zip(column, begins, ends):
             data = (text.as_py() or "").encode()
-            pairs = marked.values if marked.is_valid else None
-            if not pairs:
+            if not begin.is_valid:
                 kept.append(data)
                 removed.append(0)
                 stretches.append(0)
                 continue
             change = np.zeros(len(data) + 1, np.int64)
-            np.add.at(change, pairs.field("begin").to_numpy(), 1)
-            np.add.at(change, pairs.field("end").to_numpy(), -1)
+            np.add.at(change, begin.values.to_numpy(), 1)
+            np.add.at(change, end.values.to_numpy(), -1)
             gone = np.cumsum(change)[:-1] > 0
             kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
             removed.append(int(gone.sum()))
@@ -173,14 +175,14 @@ def without_spans(text: Column, spans: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
                                            pa.array(stretches, pa.int64())], ["kept", "n_removed", "n_spans"])
 
-    return cut(text, spans)
+    return cut(text, begins, ends)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows with ``cut``: remaining bytes, and how much was removed; all columns stay."""
     spans = repeated_spans(docs, key, text).withColumnRenamed("key", "spans_of")
     return (docs.join(spans, docs[key] == F.col("spans_of"), "left").drop("spans_of")
-            .withColumn("cut", without_spans(F.col(text), F.col("spans"))).drop("spans"))
+            .withColumn("cut", without_spans(F.col(text), F.col("begins"), F.col("ends"))).drop("begins", "ends"))
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
