@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm.words import hash_shingles, hash_words
+from skytrack.llm.words import hash_shingles, hash_words, slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -164,14 +164,15 @@ def _matches_of(spark: SparkSession, index: BenchmarkIndex, text: Column) -> Col
 
     @F.arrow_udf(MATCHES)
     def matches(column: pa.Array) -> pa.Array:
-        hashes, _, bounds = hash_shingles(hash_words(column), SHINGLE)
-        index = shared.value
-        hit = np.concatenate(([0], np.cumsum(index.maybe[hashes & np.uint64((1 << 20) - 1)])))
-        some = hit[bounds[1:]] > hit[bounds[:-1]]
-        return pa.array([index.search(hashes[a:b]) if x else []
-                         for a, b, x in zip(bounds[:-1].tolist(), bounds[1:].tolist(), some.tolist())],
-                        pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()),
-                                            ("words", pa.int32()), ("similarity", pa.float64())])))
+        found = []
+        for part in slices(column):
+            hashes, _, bounds = hash_shingles(hash_words(part), SHINGLE)
+            hit = np.concatenate(([0], np.cumsum(shared.value.maybe[hashes & np.uint64((1 << 20) - 1)])))
+            some = hit[bounds[1:]] > hit[bounds[:-1]]
+            found += [shared.value.search(hashes[a:b]) if x else []
+                      for a, b, x in zip(bounds[:-1].tolist(), bounds[1:].tolist(), some.tolist())]
+        return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()),
+                                                   ("words", pa.int32()), ("similarity", pa.float64())])))
 
     return matches(text)
 

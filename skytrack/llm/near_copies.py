@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrack.llm.stored import stored
-from skytrack.llm.words import hash_shingles, hash_words, mix
+from skytrack.llm.words import hash_shingles, hash_words, mix, slices
 from skytrack.operators.graph import connected_components
 
 SIMILARITY = 0.8
@@ -47,28 +47,34 @@ def signature(text: Column, bands: int, rows: int) -> Column:
 
     @F.arrow_udf("content bigint, bands array<bigint>")
     def sign(column: pa.Array) -> pa.Array:
-        factors = np.random.default_rng(5).integers(1, 1 << 63, bands * rows, np.uint64) | np.uint64(1)
-        hashes, _, bounds = hash_shingles(hash_words(column))
-        full = np.flatnonzero(np.diff(bounds))
-        starts = bounds[:-1][full]
-        out = np.zeros((len(full), bands), np.uint64)
-        content = np.zeros(len(full), np.uint64)
-        if len(full):
-            content = mix(np.add.reduceat(hashes, starts))
-            for i, factor in enumerate(factors):
-                least = np.minimum.reduceat(hashes * factor, starts)
-                out[:, i // rows] = mix(out[:, i // rows] + least)
-        has = np.zeros(len(column), bool)
-        has[full] = True
-        ends = np.concatenate(([0], np.cumsum(has * bands)))
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out.view(np.int64).ravel()))
-        every = np.zeros(len(column), np.int64)
-        every[full] = content.view(np.int64)
-        return pa.StructArray.from_arrays([pa.array(every, mask=~has), lists], ["content", "bands"])
+        parts = [_signatures(part, bands, rows) for part in slices(column)]
+        full = np.concatenate([np.zeros(0, bool), *(p[0] for p in parts)])
+        content = np.zeros(len(column), np.uint64)
+        values = np.concatenate([np.zeros((0, bands + 1), np.uint64), *(p[1] for p in parts)])
+        content[full] = values[:, 0]
+        ends = np.concatenate(([0], np.cumsum(full * bands)))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                         pa.array(np.ascontiguousarray(values[:, 1:]).view(np.int64).ravel()))
+        return pa.StructArray.from_arrays([pa.array(content.view(np.int64), mask=~full), lists], ["content", "bands"])
 
     return sign(text)
 
 
+def _signatures(column: pa.Array, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts have words; and for those the content hash and band hashes, one row each."""
+    hashes, _, bounds = hash_shingles(hash_words(column))
+    full = np.diff(bounds) > 0
+    starts = bounds[:-1][full]
+    out = np.zeros((len(starts), bands + 1), np.uint64)
+    if len(starts):
+        out[:, 0] = mix(np.add.reduceat(hashes, starts))
+        factors = np.random.default_rng(5).integers(1, 1 << 63, bands * rows, np.uint64) | np.uint64(1)
+        for i, factor in enumerate(factors):
+            band = 1 + i // rows
+            out[:, band] = mix(out[:, band] + np.minimum.reduceat(hashes * factor, starts))
+    return full, out
+
+
 def jaccard(one: Column, other: Column) -> Column:
     """Jaccard similarity of two texts' shingle sets."""
 

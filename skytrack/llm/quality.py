@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrack.llm.stored import stored
-from skytrack.llm.words import SEGMENT_BYTES, hash_words, mix, text_bytes
+from skytrack.llm.words import hash_words, mix, slices, text_bytes
 
 BUCKETS = 1 << 15
 PRIOR = 10_000  # n-grams by which the target model is smoothed towards the other
@@ -64,23 +64,13 @@ def ngram_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([pairs[same], runs]).astype(np.int64), np.concatenate([text[:-1][same], owner])
 
 
-def _slices(column: pa.Array) -> Iterator[pa.Array]:
-    """Parts of a column of about ``SEGMENT_BYTES`` text each."""
-    bounds = text_bytes(column)[1]
-    first = 0
-    while first < len(column):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + 2 * SEGMENT_BYTES, "right")) - 1)
-        yield column.slice(first, last - first)
-        first = last
-
-
 def count_ngrams(texts: DataFrame) -> np.ndarray:
     """N-grams per bucket over the single text column; one row per bucket reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for part in _slices(batch.column(0)):
+            for part in slices(batch.column(0)):
                 total += np.bincount(ngram_buckets(part)[0], minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
@@ -112,7 +102,7 @@ def learn_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, key:
     @F.arrow_udf("double")
     def log_weight(column: pa.Array) -> pa.Array:
         sums = [np.bincount(owner, shared.value[bucket], len(part))
-                for part in _slices(column) for bucket, owner in [ngram_buckets(part)]]
+                for part in slices(column) for bucket, owner in [ngram_buckets(part)]]
         return pa.array(np.concatenate([np.zeros(0), *sums]))
 
     return log_weight

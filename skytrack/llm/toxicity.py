@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm.words import hash_words
+from skytrack.llm.words import hash_words, slices
 
 LABELLED_TEXTS = 10_000  # labelled texts learned from, at most
 LEXICON_TERMS = 300  # strongest terms kept
@@ -202,7 +202,7 @@ def learn_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, text
 
     @F.arrow_udf("array<double>")
     def features(column: pa.Array) -> pa.Array:
-        found = shared.value.features(column)
+        found = np.vstack([np.zeros((0, _FEATURES)), *map(shared.value.features, slices(column))])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * _FEATURES, pa.int32()),
                                         pa.array(found.ravel()))
 

@@ -8,6 +8,7 @@ Python object per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +59,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def slices(column: pa.Array) -> Iterator[pa.Array]:
+    """Parts of a column with about ``2 * SEGMENT_BYTES`` of text each, to bound a task's memory."""
+    bounds = text_bytes(column)[1]
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + 2 * SEGMENT_BYTES, "right")) - 1)
+        yield column.slice(first, last - first)
+        first = last
+
+
 class Words(NamedTuple):
     """Hashes, first and last byte (exclusive) of all words of all texts.
 
