@@ -26,7 +26,7 @@ from skytrack.llm.syncmers import _least
 from skytrack.llm.words import _BASE, _BASE_INVERSE, _BYTE_VALUES, SEGMENT_BYTES, mix, powers, text_bytes
 
 LENGTH = 400
-GRAM = 160
+GRAM = 100
 _PLACE = np.uint64((1 << 22) - 1)
 RUNS = "array<struct<anchor: bigint, content: bigint, begin: int, width: int>>"
 STRINGS = "array<struct<anchor: int, content: bigint, begin: int>>"
@@ -137,10 +137,10 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     runs = stored(runs.join(anchors, "anchor"), "repeated-runs")
     kinds = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "begin")).alias("first"))
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    mixed = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("differ"), F.min("n").alias("least"))
     judged = stored(runs.join(kinds, ["anchor", "content"]).join(mixed, "anchor").select(
         "key", "begin", "width", (F.col("n") > 1).alias("whole"),
-        ((F.col("kinds") > 1) & (F.col("first") == F.struct("key", "begin"))).alias("compare")), "judged-runs")
+        (F.col("differ") & (F.col("least") == 1) & (F.col("first") == F.struct("key", "begin"))).alias("compare")), "judged-runs")
     some = judged.where("compare").groupBy("key").agg(F.collect_list("begin").alias("runs"))
     strings = (texts.join(some, "key").select("key", F.explode(find_strings(F.col("text"), F.col("runs"), length, gram)).alias("s"))
                .select("key", "s.*"))
