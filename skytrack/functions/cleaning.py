@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 SENTINELS = ("N/A", "NaN", "")
 
 # A readable decimal: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647

@@ -33,8 +33,11 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
 
     ``nodes(node)``, ``edges(src, dst, weight)`` with ``src != dst``. Returns
     ``node, rank``; ranks are positive and sum to 1. Iterates until the
-    largest change of a rank falls below ``tolerance``.
+    largest change of a rank falls below ``tolerance``; raises an error if that
+    takes more than ``max_iterations``.
     """
+    nodes = _checkpointed(nodes)
+    edges = _checkpointed(edges)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank")).limit(0)
@@ -63,8 +66,8 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPI
         if i % CHECK_EVERY == 0 or i == max_iterations:
             change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
             if change is None or change < tolerance:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"ranks still change by {change} after {max_iterations} iterations")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -94,6 +97,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def bfs_hops(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Least number of directed edges from the source (one row ``node``) to each reachable node."""
+    edges = _checkpointed(edges.select("src", "dst"))
     visited = _checkpointed(source.select("node", F.lit(0).alias("hops")))
     frontier = visited
     step = 0

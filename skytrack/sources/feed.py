@@ -148,8 +148,8 @@ def flatten_zones(payloads: DataFrame) -> DataFrame:
 
 
 def finite_or_null(c: Column) -> Column:
-    """NULL for NaN: the JSON reader turns a quoted "NaN" into NaN, which is not a number here."""
-    return F.when(~F.isnan(c), c)
+    """NULL for NaN and infinities, which the JSON reader makes of quoted "NaN" and "Infinity"."""
+    return F.when(F.abs(c) < float("inf"), c)
 
 
 # --- envelopes -------------------------------------------------------------------

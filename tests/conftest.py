@@ -3,6 +3,7 @@ import sys
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
@@ -16,11 +17,11 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
 def spark():
     from skytrack.session import build_session
     extra = {"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "8g"}
+    if not SparkConf().get("spark.checkpoint.dir"):
+        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="run-")
     session = build_session("local[4]", app_name="skytrack-tests", shuffle_partitions=8,
                             extra=extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     yield session
     session.stop()
 

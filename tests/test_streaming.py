@@ -155,3 +155,28 @@ def test_zone_snapshot_numbers_across_topic_partitions(spark):
     got = feed_jobs.zone_snapshot(msgs).orderBy("zone_ord").collect()
     assert [(r["zone_ord"], r["zone"]) for r in got] == [(0, "a"), (1, "b"), (2, "c"), (3, "d")]
     assert (got[0]["tl_y"], got[0]["tl_x"], got[0]["br_y"], got[0]["br_x"]) == (1.0, None, 0.0, None)
+
+
+def test_late_and_early_messages_survive_the_retry_filter(spark, scratch):
+    """Three batches: a message, one from 30 minutes earlier, and a retry of the first (made up)."""
+    from pyspark.sql import functions as F
+    from skytrack.sources.topics import MESSAGE_SCHEMA, Transport, read_topic_stream
+    from skytrack.streaming.live import drop_retries
+    log = f"{scratch}/log"
+    for offset, (seconds, value) in enumerate([(1_772_409_600, "a"), (1_772_407_800, "b"), (1_772_409_660, "a")]):
+        row = spark.range(1).select(
+            F.lit("flights").alias("topic"), F.lit(0).alias("kafka_partition"), F.lit(offset).cast("bigint").alias("kafka_offset"),
+            F.timestamp_seconds(F.lit(seconds)).alias("kafka_ts"), F.lit(None).cast("binary").alias("key"),
+            F.lit(value).cast("binary").alias("value"))
+        spark.createDataFrame(row.collect(), MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    kept = drop_retries(read_topic_stream(spark, Transport.log(log), "flights", max_per_trigger=1))
+    query = (kept.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/state")
+             .trigger(availableNow=True).start(f"{scratch}/kept"))
+    query.awaitTermination()
+    assert sorted(r[0] for r in spark.read.parquet(f"{scratch}/kept").select("kafka_offset").collect()) == [0, 1]
+
+
+def test_number_with_a_line_break_is_not_a_number(spark):
+    from skytrack.functions.cleaning import read_double
+    row = spark.createDataFrame([("12\n", "12")], "a string, b string").select(read_double("a"), read_double("b")).first()
+    assert tuple(row) == (None, 12.0)
