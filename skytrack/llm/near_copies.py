@@ -3,16 +3,19 @@
 MinHash values of the five-word shingles are cut into bands; texts that agree in
 a whole band are candidates. Bands and rows follow from the wanted recall.
 Texts with the same shingles are one text from the start. In a band's bucket of
-few texts every pair is compared. In a larger one each text is compared with
-two leaders: the text that meets most others over all bands, which in a group
-of edited copies is the one they were made from, and one drawn anew for every
-band. Pairs are verified on their full shingle sets, and linked texts form
-classes.
+few texts every pair is compared. In a larger one each text is first compared
+with two leaders: the text that meets most others over all bands, which in a
+group of edited copies is the one they were made from, and one drawn anew for
+every band. Pairs are verified on their full shingle sets, and linked texts form
+classes. Texts of a large bucket that are then still outside its largest class
+are compared with all texts of the bucket, in blocks, so no class is left in
+parts.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ SIMILARITY = 0.8
 RECALL = 0.999
 MOST_HASHES = 160
 SMALL_BUCKET = 8  # texts up to which all pairs of a bucket are compared
+BLOCK_BYTES = 1 << 18  # text in a block of a large bucket, about
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, most: int = MOST_HASHES) -> tuple[int, int]:
@@ -75,16 +79,21 @@ def _signatures(column: pa.Array, bands: int, rows: int) -> tuple[np.ndarray, np
     return full, out
 
 
+def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """Sorted distinct shingle hashes of each text."""
+    for part in slices(column):
+        hashes, _, bounds = hash_shingles(hash_words(part))
+        for begin, end in zip(bounds[:-1], bounds[1:]):
+            yield np.unique(hashes[begin:end])
+
+
 def jaccard(one: Column, other: Column) -> Column:
     """Jaccard similarity of two texts' shingle sets."""
 
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, _, xs = hash_shingles(hash_words(a))
-        y, _, ys = hash_shingles(hash_words(b))
         found = []
-        for i in range(len(a)):
-            left, right = np.unique(x[xs[i]:xs[i + 1]]), np.unique(y[ys[i]:ys[i + 1]])
+        for left, right in zip(shingle_sets(a), shingle_sets(b)):
             both = len(np.intersect1d(left, right, assume_unique=True))
             found.append(both / max(1, len(left) + len(right) - both))
         return pa.array(found, pa.float64())
@@ -92,11 +101,15 @@ def jaccard(one: Column, other: Column) -> Column:
     return compare(one, other)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of texts to compare, from ``texts(id, bands)``."""
-    members = texts.select("id", F.posexplode("bands").alias("band", "value"))
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``id, size, band, value, n`` of ``texts(id, size, bands)`` in every bucket of n > 1 texts."""
+    members = texts.select("id", "size", F.posexplode("bands").alias("band", "value"))
     buckets = members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(buckets, ["band", "value"]), "members")
+    return members.join(buckets, ["band", "value"])
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of texts to compare first, from the members of shared buckets."""
     reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
     small = (members.where(F.col("n") <= SMALL_BUCKET).groupBy("band", "value")
              .agg(F.collect_list("id").alias("ids"))
@@ -111,35 +124,102 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def links_between_classes(members: DataFrame, classes: DataFrame, words: DataFrame,
+                          similarity: float) -> DataFrame:
+    """Links that join different classes within large buckets: ``a, b, class_a, class_b``.
+
+    ``classes(id, class)`` are the classes so far, ``words(id, text)`` the texts.
+    Every text outside the largest class of its bucket is compared with the whole
+    bucket. Both sides are dealt into blocks of about ``BLOCK_BYTES``, and each
+    pair of blocks is a group of its own. One link a text and class is returned.
+    """
+    bucket = ["band", "value"]
+    large = members.where(F.col("n") > SMALL_BUCKET).join(classes, "id")
+    held = large.groupBy(*bucket, "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    mixed = (held.groupBy(bucket)
+             .agg(F.max(F.struct("n", "class", "size")).alias("top"), F.sum("size").alias("all"), F.count("*").alias("kinds"))
+             .where("kinds > 1")
+             .select(*bucket, F.col("top.class").alias("main"),
+                     F.ceil(F.col("all") / BLOCK_BYTES).alias("blocks"),
+                     F.ceil((F.col("all") - F.col("top.size")) / BLOCK_BYTES).alias("asking_blocks")))
+    rows = large.drop("n").join(mixed, bucket)
+
+    def dealt(number: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(number))
+
+    def each(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(number) - 1))
+
+    asking = rows.where("class != main").select(
+        *bucket, "id", "class", F.lit(True).alias("asks"), dealt("asking_blocks").alias("i"), each("blocks").alias("j"))
+    asked = rows.select(
+        *bucket, "id", "class", F.lit(False).alias("asks"), each("asking_blocks").alias("i"), dealt("blocks").alias("j"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        asks = group["asks"].to_numpy()
+        ids, kinds = group["id"].to_numpy(), group["class"].to_numpy()
+        texts = group["text"].combine_chunks()
+        ours, theirs = np.flatnonzero(asks), np.flatnonzero(~asks)
+        sets = list(shingle_sets(texts.take(pa.array(ours))))
+        sizes = np.array([len(x) for x in sets])
+        every = np.concatenate([np.zeros(0, np.uint64), *sets])
+        order = np.argsort(every)
+        every, owner = every[order], np.repeat(np.arange(len(ours)), sizes)[order]
+        found = {}
+        for other, own in zip(theirs, shingle_sets(texts.take(pa.array(theirs)))):
+            low, high = np.searchsorted(every, own, "left"), np.searchsorted(every, own, "right")
+            reach = high - low
+            at = np.arange(reach.sum()) + np.repeat(low - np.cumsum(reach) + reach, reach)
+            both = np.bincount(owner[at], minlength=len(ours))
+            near = (both >= similarity * (sizes + len(own) - both)) & (kinds[ours] != kinds[other])
+            for asker in ours[near]:
+                found.setdefault((ids[asker], kinds[other]), (ids[asker], ids[other], kinds[asker], kinds[other]))
+        links = np.array(list(found.values()), np.int64).reshape(-1, 4)
+        return pa.table([pa.array(x) for x in links.T], ["a", "b", "class_a", "class_b"])
+
+    return (asking.unionByName(asked).join(words, "id").groupBy(*bucket, "i", "j")
+            .applyInArrow(compare, "a bigint, b bigint, class_a bigint, class_b bigint"))
+
+
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Class and links of every document: ``key, class_id, n_links, text_id``.
 
     ``text_id`` is the smallest key among documents with the same shingles,
     ``class_id`` the smallest key of the class; ``n_links`` counts the other
-    documents of the same text and the different texts found similar. A
-    document without words is a class of its own. Keys are integers; rows that
-    repeat a key and text count once.
+    documents of the same text and the different texts it was linked to, which
+    in a large group are those that hold its class together. A document without
+    words is a class of its own. Keys are integers; rows that repeat a key and
+    text count once.
     """
     bands, rows = choose_bands(similarity, recall)
-    signed = stored(docs.select(F.col(key).cast("bigint").alias("id"), signature(F.col(text), bands, rows).alias("s"))
-                    .select("id", "s.*").where(F.col("id").isNotNull()), "signatures")
-    texts = (signed.where(F.col("content").isNotNull()).groupBy("content")
-             .agg(F.min(F.struct("id", "bands")).alias("first"), F.count("*").alias("copies"))
-             .select("content", "copies", "first.*"))
-    texts = stored(texts, "texts")
-    pairs = stored(candidate_pairs(texts), "pairs")
+    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
+    signed = stored(texts.select("id", F.octet_length("text").cast("bigint").alias("size"),
+                                 signature(F.col("text"), bands, rows).alias("s"))
+                    .select("id", "size", "s.*"), "signatures")
+    different = stored(signed.where(F.col("content").isNotNull()).groupBy("content")
+                       .agg(F.min(F.struct("id", "size", "bands")).alias("first"), F.count("*").alias("copies"))
+                       .select("content", "copies", "first.*"), "texts")
+    members = stored(shared_buckets(different), "members")
+    pairs = stored(candidate_pairs(members), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    words = stored(docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-                   .join(wanted, "id").dropDuplicates(["id"]), "compared")
+    words = stored(texts.join(wanted, "id").dropDuplicates(["id"]), "compared")
     links = stored(pairs.join(words.select(F.col("id").alias("a"), F.col("text").alias("one")), "a")
                    .join(words.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
                    .select("a", "b", jaccard(F.col("one"), F.col("other")).alias("similarity"))
-                   .where(F.col("similarity") >= similarity), "links")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    classes = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    named = (texts.join(ends.join(classes, "node").withColumnRenamed("node", "id"), "id", "left")
-             .select("content", F.col("id").alias("text_id"), F.coalesce("component", "id").alias("class_id"),
+                   .where(F.col("similarity") >= similarity).select("a", "b"), "links")
+    found = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(),
+                                 links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    classes = stored(different.select("id").join(found.withColumnRenamed("node", "id"), "id", "left")
+                     .select("id", F.coalesce("component", "id").alias("class")), "classes")
+    more = stored(links_between_classes(members, classes, words, similarity), "links-between-classes")
+    joined = connected_components(more.select(F.explode(F.array("class_a", "class_b")).alias("node")).distinct(),
+                                  more.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")))
+    ends = (links.unionByName(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
+            .select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links")))
+    named = (different.select("id", "content", "copies").join(classes, "id").join(ends, "id", "left")
+             .join(joined.withColumnRenamed("node", "class"), "class", "left")
+             .select("content", F.col("id").alias("text_id"), F.coalesce("component", "class").alias("class_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return signed.select("id", "content").join(named, "content", "left").select(
         F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"),

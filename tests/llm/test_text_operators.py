@@ -48,6 +48,41 @@ def test_near_copies_form_one_class(docs):
     assert found[0] == (0, 2) and found[2] == (0, 1) and found[6] == (6, 0)
 
 
+def test_classes_in_large_buckets_equal_brute_force(spark):
+    """Chains of edits: late copies are similar to their neighbours, but not to any leader."""
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    words, texts = prose(200).split(), []
+    for step in range(40):
+        words[5 * step] = f"edit{step}"
+        texts.append(" ".join(words))
+    sets = [shingles(t) for t in texts]
+    classes = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                classes = [min(classes[i], classes[j]) if c in (classes[i], classes[j]) else c for c in classes]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in near_copies.similar_texts(table).collect()}
+    assert [found[i] for i in range(len(texts))] == classes
+
+
+def test_links_between_classes_are_found(spark):
+    """Two classes of one bucket that only their last and first texts join."""
+    words = prose(100).split()
+    texts = [" ".join([*words[:90 - i], *(f"new{k}" for k in range(i))]) for i in range(0, 24, 2)]
+    ids = list(range(len(texts)))
+    members = spark.createDataFrame([(i, len(texts[i]), 0, 7, len(texts)) for i in ids],
+                                    "id bigint, size bigint, band int, value bigint, n bigint")
+    classes = spark.createDataFrame([(i, 0 if i < 8 else 8) for i in ids], "id bigint, class bigint")
+    table = spark.createDataFrame(list(zip(ids, texts)), "id bigint, text string")
+    found = near_copies.links_between_classes(members, classes, table, 0.8).collect()
+    assert {(r.class_a, r.class_b) for r in found} == {(8, 0)}
+    assert near_copies.links_between_classes(members, classes.withColumn("class", F.lit(0).cast("bigint")), table, 0.8).isEmpty()
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_copies.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999
