@@ -102,23 +102,26 @@ def jaccard(one: Column, other: Column) -> Column:
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
-    """``id, size, band, value, n`` of ``texts(id, size, bands)`` in every bucket of n > 1 texts."""
-    members = texts.select("id", "size", F.posexplode("bands").alias("band", "value"))
-    buckets = members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
-    return members.join(buckets, ["band", "value"])
+    """``id, value, n`` of ``texts(id, bands)`` in every bucket of n > 1 texts.
+
+    The value of a bucket differs between bands. Counting ids, not rows, lets
+    the count and the join read one shuffle.
+    """
+    members = texts.select("id", F.explode("bands").alias("value")).repartition("value")
+    return members.join(members.groupBy("value").agg(F.count("id").alias("n")).where("n > 1"), "value")
 
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of texts to compare first, from the members of shared buckets."""
     reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
-    small = (members.where(F.col("n") <= SMALL_BUCKET).groupBy("band", "value")
+    small = (members.where(F.col("n") <= SMALL_BUCKET).groupBy("value")
              .agg(F.collect_list("id").alias("ids"))
              .select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")))
     large = members.where(F.col("n") > SMALL_BUCKET)
-    leaders = (large.join(reach, "id").groupBy("band", "value")
+    leaders = (large.join(reach, "id").groupBy("value")
                .agg(F.max(F.struct("reach", "id"))["id"].alias("central"),
-                    F.min(F.struct(F.xxhash64("id", "band"), "id"))["id"].alias("drawn")))
-    large = (large.join(leaders, ["band", "value"])
+                    F.min(F.struct(F.xxhash64("id", "value"), "id"))["id"].alias("drawn")))
+    large = (large.join(leaders, "value")
              .select(F.col("id").alias("a"), F.explode(F.array("central", "drawn")).alias("b")))
     return (small.unionByName(large).where("a != b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -128,21 +131,20 @@ def links_between_classes(members: DataFrame, classes: DataFrame, words: DataFra
                           similarity: float) -> DataFrame:
     """Links that join different classes within large buckets: ``a, b, class_a, class_b``.
 
-    ``classes(id, class)`` are the classes so far, ``words(id, text)`` the texts.
+    ``classes(id, size, class)`` are the classes so far, ``words(id, text)`` the texts.
     Every text outside the largest class of its bucket is compared with the whole
     bucket. Both sides are dealt into blocks of about ``BLOCK_BYTES``, and each
     pair of blocks is a group of its own. One link a text and class is returned.
     """
-    bucket = ["band", "value"]
     large = members.where(F.col("n") > SMALL_BUCKET).join(classes, "id")
-    held = large.groupBy(*bucket, "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    mixed = (held.groupBy(bucket)
+    held = large.groupBy("value", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    mixed = (held.groupBy("value")
              .agg(F.max(F.struct("n", "class", "size")).alias("top"), F.sum("size").alias("all"), F.count("*").alias("kinds"))
              .where("kinds > 1")
-             .select(*bucket, F.col("top.class").alias("main"),
+             .select("value", F.col("top.class").alias("main"),
                      F.ceil(F.col("all") / BLOCK_BYTES).alias("blocks"),
                      F.ceil((F.col("all") - F.col("top.size")) / BLOCK_BYTES).alias("asking_blocks")))
-    rows = large.drop("n").join(mixed, bucket)
+    rows = large.drop("n").join(mixed, "value")
 
     def dealt(number: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(number))
@@ -151,9 +153,9 @@ def links_between_classes(members: DataFrame, classes: DataFrame, words: DataFra
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(number) - 1))
 
     asking = rows.where("class != main").select(
-        *bucket, "id", "class", F.lit(True).alias("asks"), dealt("asking_blocks").alias("i"), each("blocks").alias("j"))
+        "value", "id", "class", F.lit(True).alias("asks"), dealt("asking_blocks").alias("i"), each("blocks").alias("j"))
     asked = rows.select(
-        *bucket, "id", "class", F.lit(False).alias("asks"), each("asking_blocks").alias("i"), dealt("blocks").alias("j"))
+        "value", "id", "class", F.lit(False).alias("asks"), each("asking_blocks").alias("i"), dealt("blocks").alias("j"))
 
     def compare(group: pa.Table) -> pa.Table:
         asks = group["asks"].to_numpy()
@@ -177,7 +179,7 @@ def links_between_classes(members: DataFrame, classes: DataFrame, words: DataFra
         links = np.array(list(found.values()), np.int64).reshape(-1, 4)
         return pa.table([pa.array(x) for x in links.T], ["a", "b", "class_a", "class_b"])
 
-    return (asking.unionByName(asked).join(words, "id").groupBy(*bucket, "i", "j")
+    return (asking.unionByName(asked).join(words, "id").groupBy("value", "i", "j")
             .applyInArrow(compare, "a bigint, b bigint, class_a bigint, class_b bigint"))
 
 
@@ -202,7 +204,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        .select("content", "copies", "first.*"), "texts")
     members = stored(shared_buckets(different), "members")
     pairs = stored(candidate_pairs(members), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Stored, its size is known, and Spark can choose the join by it.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
     words = stored(texts.join(wanted, "id").dropDuplicates(["id"]), "compared")
     links = stored(pairs.join(words.select(F.col("id").alias("a"), F.col("text").alias("one")), "a")
                    .join(words.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
@@ -210,14 +213,14 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    .where(F.col("similarity") >= similarity).select("a", "b"), "links")
     found = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(),
                                  links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    classes = stored(different.select("id").join(found.withColumnRenamed("node", "id"), "id", "left")
-                     .select("id", F.coalesce("component", "id").alias("class")), "classes")
+    classes = stored(different.select("id", "size").join(found.withColumnRenamed("node", "id"), "id", "left")
+                     .select("id", "size", F.coalesce("component", "id").alias("class")), "classes")
     more = stored(links_between_classes(members, classes, words, similarity), "links-between-classes")
     joined = connected_components(more.select(F.explode(F.array("class_a", "class_b")).alias("node")).distinct(),
                                   more.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")))
     ends = (links.unionByName(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
             .select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links")))
-    named = (different.select("id", "content", "copies").join(classes, "id").join(ends, "id", "left")
+    named = (different.select("id", "content", "copies").join(classes.drop("size"), "id").join(ends, "id", "left")
              .join(joined.withColumnRenamed("node", "class"), "class", "left")
              .select("content", F.col("id").alias("text_id"), F.coalesce("component", "class").alias("class_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))

@@ -74,9 +74,9 @@ def test_links_between_classes_are_found(spark):
     words = prose(100).split()
     texts = [" ".join([*words[:90 - i], *(f"new{k}" for k in range(i))]) for i in range(0, 24, 2)]
     ids = list(range(len(texts)))
-    members = spark.createDataFrame([(i, len(texts[i]), 0, 7, len(texts)) for i in ids],
-                                    "id bigint, size bigint, band int, value bigint, n bigint")
-    classes = spark.createDataFrame([(i, 0 if i < 8 else 8) for i in ids], "id bigint, class bigint")
+    members = spark.createDataFrame([(i, 7, len(texts)) for i in ids], "id bigint, value bigint, n bigint")
+    classes = spark.createDataFrame([(i, len(texts[i]), 0 if i < 8 else 8) for i in ids],
+                                    "id bigint, size bigint, class bigint")
     table = spark.createDataFrame(list(zip(ids, texts)), "id bigint, text string")
     found = near_copies.links_between_classes(members, classes, table, 0.8).collect()
     assert {(r.class_a, r.class_b) for r in found} == {(8, 0)}
