@@ -241,9 +241,10 @@ def mean_distance_as_written(flights: DataFrame, airports: DataFrame,
                             * F.coalesce("n_d", F.lit(1))))
     per_flight_tags = weighted.groupBy("id", "origin_continent").agg(F.sum("t").alias("T"))
     paired = per_flight_routes.join(per_flight_tags, "id")
+    # A busy flight id's products are too large for a long.
+    routes, km, tags = (F.col(c).cast("decimal(19,0)") for c in ("N", "S", "T"))
     means = paired.groupBy("origin_continent").agg(
-        exact_ratio(F.sum((F.col("S") * F.col("T")).cast("decimal(38,0)")),
-                    F.sum((F.col("N") * F.col("T")).cast("decimal(38,0)")))
+        exact_ratio(F.sum(km * tags), F.sum(routes * tags))
         .alias("avg_distance_km"))
     return means.orderBy(F.asc_nulls_first("origin_continent"))
 

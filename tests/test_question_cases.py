@@ -20,9 +20,9 @@ def _flight(fid, t, on_ground, origin="AAA", dest="BBB", airline="A1", icao="AAL
             "R-1", t, origin, dest, "A1123", airline, on_ground, "0", "CALL", icao, 2026, 3, 2, 1)
 
 
-def _folder(spark, scratch, flights):
+def _folder(spark, scratch, flights, airports=AIRPORTS):
     spark.createDataFrame(flights, FLIGHTS_TABLE).write.parquet(os.path.join(scratch, "flights.parquet"))
-    spark.createDataFrame(AIRPORTS, "name string, iata string, icao string, altitude string, "
+    spark.createDataFrame(airports, "name string, iata string, icao string, altitude string, "
                           "latitude string, longitude string").write.parquet(os.path.join(scratch, "airports.parquet"))
     spark.createDataFrame(ZONES, "zone_ord int, zone string, subzone string, tl_y double, tl_x double, "
                           "br_y double, br_x double").write.parquet(os.path.join(scratch, "zones.parquet"))
@@ -55,6 +55,13 @@ def test_mean_distance_counts_each_flight_once(spark, scratch):
     assert len(written) == 1 and math.isclose(written[0]["avg_distance_km"], (4 * near + far) / 5)
 
 
+def test_mean_distance_of_a_busy_flight_id(spark, scratch):
+    rows = [_flight("F1", t, "0", dest="DDD") for t in range(500)]
+    folder = _folder(spark, scratch, rows, [AIRPORTS[0], AIRPORTS[3]] * 400)
+    found = questions.q5_mean_distance_as_written(spark, folder).collect()
+    assert [r["avg_distance_km"] for r in found] == [_km(0, -20)]
+
+
 def test_null_model_wins_only_as_written(spark, scratch):
     rows = [_flight(f"N{i}", 100, "0", model="N/A") for i in range(3)]
     rows += [_flight("M1", 100, "0", model="ZZ9"), _flight("M2", 100, "0", model="ZZ9")]
