@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skytrack.llm import (decontaminate, language, licences, mixing, near_copies, quality, quotes,
                           repeats, syncmers, toxicity)
 
@@ -172,3 +173,22 @@ def test_licence_notices(spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = licences.LicenceModel(table).scan(table).where("confirmed").collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(90, 1, "MIT")]
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_missing_ids(spark, scratch):
+    """Made-up documents: one row twice, one id with two texts, and two texts without an id."""
+    texts = [prose(150) for _ in range(6)]
+    rows = list(zip([1, 1, 2, 2, None, None, 3], [texts[0], *texts]))
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, prose(30))], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    expected = sorted(zip([1, 2, 2, 0, 0, 3], texts))
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        docs = corpus_pipeline.stored(stage(spark, docs, scratch), "stage")
+        if i > 0:
+            assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == expected
+    mixed = corpus_pipeline.mix(spark, docs, scratch).collect()
+    assert {x for r in mixed for x in r.doc_ids} == {1, 2, 3, None}
+    assert {w for r in mixed for w in r.text.split()} == {w for t in texts for w in t.split()}
