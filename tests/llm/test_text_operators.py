@@ -175,6 +175,14 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(90, 1, "MIT")]
 
 
+def test_common_licence_notices_are_found(spark):
+    """A third of the made-up documents carry the same notice."""
+    rows = [(i, prose(30) + ("\nReleased under the MIT License." if i % 3 == 0 else "\n" + prose(30))) for i in range(150)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = licences.LicenceModel(table).scan(table).where("confirmed and family = 'MIT'").collect()
+    assert sorted((r.doc_id, r.paragraph) for r in found) == [(i, 1) for i in range(0, 150, 3)]
+
+
 def test_pipeline_keeps_one_of_repeated_rows_and_missing_ids(spark, scratch):
     """Made-up documents: one row twice, one id with two texts, and two texts without an id."""
     texts = [prose(150) for _ in range(6)]
