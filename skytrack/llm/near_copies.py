@@ -9,7 +9,7 @@ group of edited copies is the one they were made from, and one drawn anew for
 every band. Pairs are verified on their full shingle sets, and linked texts form
 classes. Texts of a large bucket that are then still outside its largest class
 are compared with all texts of the bucket, in blocks, so no class is left in
-parts.
+parts. Links are counted last, over every pair of texts of a class.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ RECALL = 0.999
 MOST_HASHES = 160
 SMALL_BUCKET = 8  # texts up to which all pairs of a bucket are compared
 BLOCK_BYTES = 1 << 18  # text in a block of a large bucket, about
+CLASS_BLOCK_BYTES = 1 << 22  # text in a block of a class, about
+TEXT_BYTES = 1 << 10  # added to each text's size there, which bounds the texts of a block
+SHINGLES_AT_ONCE = 1 << 11
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, most: int = MOST_HASHES) -> tuple[int, int]:
@@ -183,16 +186,65 @@ def links_between_classes(members: DataFrame, classes: DataFrame, words: DataFra
             .applyInArrow(compare, "a bigint, b bigint, class_a bigint, class_b bigint"))
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                  similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+def shared_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``left`` has in common with each of ``right``."""
+    _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    several = count > 1
+    owner, number = owner[several[number]], (np.cumsum(several) - 1)[number[several[number]]]
+    order = np.argsort(number)
+    owner, number = owner[order], number[order]
+    both = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(several.sum()), SHINGLES_AT_ONCE):
+        low, high = np.searchsorted(number, [first, first + SHINGLES_AT_ONCE])
+        has = np.zeros((len(sets), SHINGLES_AT_ONCE), np.float32)
+        has[owner[low:high], number[low:high] - first] = 1
+        both += has[left] @ has[right].T
+    return both
+
+
+def count_links(classes: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """``id, links``: the number of similar texts of every text that has any.
+
+    ``classes(id, size, class)`` are whole, so similar texts share a class.
+    Each class is dealt into blocks, and each pair of blocks is a group of its
+    own that returns one sum a text.
+    """
+    blocks = F.ceil(F.sum(F.col("size") + TEXT_BYTES) / CLASS_BLOCK_BYTES)
+    rows = classes.join(classes.groupBy("class").agg(F.count("*").alias("n"), blocks.alias("blocks")).where("n > 1"), "class")
+    dealt = (rows.where("n > 2").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .select("class", "id", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+    def count(group: pa.Table) -> pa.Table:
+        ids, own = group["id"].to_numpy(), group["own"].to_numpy()
+        i, j = group["i"][0].as_py(), group["j"][0].as_py()
+        sets = list(shingle_sets(group["text"].combine_chunks()))
+        sizes = np.array([len(x) for x in sets])
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        links = np.zeros(len(ids), np.int64)
+        for a, both in zip(left, shared_shingles(sets, left, right).astype(np.int32)):
+            near = both / (sizes[a] + sizes[right] - both) >= similarity
+            links[a] += near.sum() - (i == j)  # a text is similar to itself
+            if i != j:
+                links[right] += near
+        return pa.table({"id": ids, "links": links})
+
+    counted = dealt.join(words, "id").groupBy("class", "i", "j").applyInArrow(count, "id bigint, links bigint")
+    # Two texts are a class only by their link.
+    return (counted.unionByName(rows.where("n = 2").select("id", F.lit(1).cast("bigint").alias("links")))
+            .groupBy("id").agg(F.sum("links").alias("links")))
+
+
+def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
+                  recall: float = RECALL, with_links: bool = True) -> DataFrame:
     """Class and links of every document: ``key, class_id, n_links, text_id``.
 
     ``text_id`` is the smallest key among documents with the same shingles,
     ``class_id`` the smallest key of the class; ``n_links`` counts the other
-    documents of the same text and the different texts it was linked to, which
-    in a large group are those that hold its class together. A document without
-    words is a class of its own. Keys are integers; rows that repeat a key and
-    text count once.
+    documents of the same text and the different texts similar to it, and is left
+    out without ``with_links``. A document without words is a class of its own.
+    Keys are integers; rows that repeat a key and text count once.
     """
     bands, rows = choose_bands(similarity, recall)
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
@@ -218,15 +270,19 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     more = stored(links_between_classes(members, classes, words, similarity), "links-between-classes")
     joined = connected_components(more.select(F.explode(F.array("class_a", "class_b")).alias("node")).distinct(),
                                   more.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")))
-    ends = (links.unionByName(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
-            .select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links")))
-    named = (different.select("id", "content", "copies").join(classes.drop("size"), "id").join(ends, "id", "left")
-             .join(joined.withColumnRenamed("node", "class"), "class", "left")
-             .select("content", F.col("id").alias("text_id"), F.coalesce("component", "class").alias("class_id"),
-                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return signed.select("id", "content").join(named, "content", "left").select(
+    whole = (classes.join(joined.withColumnRenamed("node", "class"), "class", "left")
+             .select("id", "size", F.coalesce("component", "class").alias("class")))
+    named = different.select("id", "content", "copies").join(whole.drop("size"), "id")
+    if with_links:
+        named = named.join(count_links(whole, words, similarity), "id", "left")
+    else:
+        named = named.withColumn("links", F.lit(0))
+    named = named.select("content", F.col("id").alias("text_id"), F.col("class").alias("class_id"),
+                         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    found = signed.select("id", "content").join(named, "content", "left").select(
         F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("text_id", "id").alias("text_id"))
+    return found if with_links else found.drop("n_links")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,23 @@ def test_classes_in_large_buckets_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == classes
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 22, 1 << 14])
+def test_links_of_a_large_group_equal_brute_force(spark, monkeypatch, block_bytes):
+    """Different copies of one text, one to four words changed in each: many, but not all, are similar."""
+    monkeypatch.setattr(near_copies, "CLASS_BLOCK_BYTES", block_bytes)
+    words, texts = prose(300).split(), []
+    for i in range(60):
+        copy = list(words)
+        for k in range(1 + i % 4):
+            copy[(37 * i + 31 * k) % 300] = f"edit{i}x{k}"
+        texts.append(" ".join(copy))
+    sets = {t: {tuple(t.split()[i:i + 5]) for i in range(296)} for t in texts}
+    expected = [sum(len(sets[t] & sets[u]) >= 0.8 * len(sets[t] | sets[u]) for u in texts) - 1 for t in texts]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.n_links for r in near_copies.similar_texts(table).collect()}
+    assert [found[i] for i in range(60)] == expected and 9 < min(expected) < 59
+
+
 def test_links_between_classes_are_found(spark):
     """Two classes of one bucket that only their last and first texts join."""
     words = prose(100).split()
