@@ -1,14 +1,15 @@
 """Rebuild conversations from messages that quote each other.
 
-Each line of a message has a quote level, the number of ``>`` before it. A line
-at level n was written by the message n replies earlier, so its normalised hash
-is looked up among the unquoted lines of the same thread. The nearest message
-found is the one replied to. Replies then follow their parents, without quotes.
+Each line of a message has a quote level, the number of ``>`` before it. Text at
+level n was written by the message n replies earlier. Its passages are hashed
+with line breaks and blanks normalised, so wrapping does not matter, and looked
+up among the unquoted passages of the same thread. The nearest message found is
+the one replied to. Replies then follow their parents, without quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrack.llm.stored import stored
@@ -28,21 +29,39 @@ def own_text(text: Column) -> Column:
     return F.trim(F.array_join(own, "\n"))
 
 
+def passages(messages: DataFrame) -> DataFrame:
+    """``thread_id, message_id, sent, level, hash, size`` of the passages of each message.
+
+    At every quote level these are the whole text, its paragraphs and its lines,
+    as a reply may quote a part.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(
+        quote_level(x).alias("level"), F.trim(F.regexp_replace(x, QUOTE, "")).alias("words")))
+    levels = (messages.select("thread_id", "message_id", "sent", lines.alias("lines"))
+              .select("*", F.explode(F.array_distinct("lines.level")).alias("level")))
+    # Lines of other levels become blank, and so end a paragraph.
+    text = F.array_join(F.transform("lines", lambda x: F.when(
+        (x["level"] == F.col("level")) & ~x["words"].rlike(ATTRIBUTION), x["words"]).otherwise("")), "\n")
+    parts = F.concat(F.array("own"), F.split("own", r"\n\s*\n"), F.split("own", "\n"))
+    plain = F.array_distinct(F.transform(parts, lambda x: F.lower(F.trim(F.regexp_replace(x, r"\s+", " ")))))
+    return (levels.select("thread_id", "message_id", "sent", "level", text.alias("own"))
+            .select("thread_id", "message_id", "sent", "level", F.explode(plain).alias("words")).where("words != ''")
+            .select("thread_id", "message_id", "sent", "level", F.xxhash64("words").alias("hash"), F.length("words").alias("size")))
+
+
 def quoted_links(messages: DataFrame) -> DataFrame:
     """``message_id, parent_id`` of messages that quote an earlier one of their thread.
 
-    A line that several messages wrote belongs to the earliest. Of the messages
-    quoted at the lowest level, the one with most quoted lines is the parent.
+    A passage that several messages wrote belongs to the latest before the
+    quotation. Of the messages quoted at the lowest level, the one with the
+    longest quoted passage is the parent, and of several the latest.
     """
-    lines = messages.select("thread_id", "message_id", "sent", F.explode(F.split("text", "\n")).alias("line"))
-    words = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", QUOTE, ""), r"\s+", " ")))
-    lines = (lines.select("thread_id", "message_id", "sent", quote_level(F.col("line")).alias("level"), words.alias("words"))
-             .where("words != ''").withColumn("hash", F.xxhash64("words")))
-    written = (lines.where("level = 0").groupBy("thread_id", "hash")
-               .agg(F.min(F.struct("sent", "message_id")).alias("by")))
-    found = (lines.where("level > 0").join(written, ["thread_id", "hash"]).where("by.sent < sent")
-             .groupBy("message_id", "level", "by").agg(F.count("*").alias("n")))
-    return (found.groupBy("message_id").agg(F.min(F.struct("level", -F.col("n"), "by"))["by"]["message_id"].alias("parent_id")))
+    writes = F.col("level") == 0
+    # At the same time quotations come first, so they see earlier messages only.
+    before = Window.partitionBy("thread_id", "hash").orderBy("sent", writes, "message_id")
+    writer = F.last(F.when(writes, F.struct("sent", "message_id")), ignorenulls=True).over(before)
+    found = passages(messages).withColumn("by", writer).where(~writes & F.col("by").isNotNull())
+    return (found.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "size", "by"))["by"]["message_id"].alias("parent_id")))
 
 
 def link_conversations(messages: DataFrame) -> DataFrame:

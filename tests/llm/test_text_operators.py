@@ -185,6 +185,14 @@ def test_quotations_link_replies(spark):
     assert found.where("message_id = 12").first().turn == "<|user|>\nGood."
 
 
+def test_quotations_link_to_the_latest_writer(spark):
+    """Made-up messages: a repeated short turn, a quotation wrapped anew, and one of a single line."""
+    rows = [(1, 1, "Continue."), (2, 2, "First part\nof the story.\n> Continue."), (3, 3, "Continue.\n> First part of\n> the story."),
+            (4, 4, "Second part.\n> Continue."), (5, 5, "Why?\n> of the story.")]
+    table = spark.createDataFrame(rows, "message_id bigint, sent int, text string").withColumn("thread_id", F.lit(1))
+    assert {r.message_id: r.parent_id for r in quotes.quoted_links(table).collect()} == {2: 1, 3: 2, 4: 3, 5: 2}
+
+
 def test_licence_notices(spark):
     rows = [(i, prose(30) + "\n" + prose(30)) for i in range(60)] + [(90, prose(20) + "\nReleased under the MIT License."), (91, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
