@@ -75,7 +75,7 @@ class ToxicLexicon:
 
     def __init__(self, terms: dict[str, float]):
         names = sorted(terms)
-        hashed = hash_words(pa.array(names, pa.string()))
+        hashed = hash_words(pa.array(names, pa.string()), letters=False)
         order = np.argsort(hashed.hashes)
         self.hashes = hashed.hashes[order]
         self.weights = np.array([terms[n] for n in names])[order]
@@ -120,7 +120,7 @@ class ToxicLexicon:
 
     def features(self, column: pa.Array) -> np.ndarray:
         """Per text: all hits, the densest window, different terms, misspelled, quoted."""
-        words = hash_words(column)
+        words = hash_words(column, letters=False)
         out = np.zeros((len(column), _FEATURES))
         if not len(self.hashes) or not len(words.hashes):
             return out

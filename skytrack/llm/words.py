@@ -1,7 +1,7 @@
 """Hashes of the words and word shingles of an Arrow text column, in numpy.
 
-A word is a run of letters and digits, compared without case; every character
-beyond ASCII counts as a letter. Word hashes are differences of one running
+A word is a run of letters and digits, compared without case. In scripts written
+without spaces each character is a word. Word hashes are differences of one running
 polynomial sum over the bytes, so a batch costs a few array passes and no
 Python object per word.
 """
@@ -16,6 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEGMENT_BYTES = 1 << 21
+# Beyond ASCII: what is no part of a word, and letters of scripts without spaces.
+_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}\p{Cf}]|\x{200B}"
+_WORD_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)"
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -82,9 +85,20 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-def hash_words(column: pa.Array) -> Words:
-    """Words of every text; byte positions count from the first text, in lower case."""
-    data, bounds = text_bytes(pc.utf8_lower(pc.fill_null(column.cast(pa.large_string()), "")))
+def with_ascii_spaces(column: pa.Array, letters: bool) -> pa.Array:
+    """Texts whose words are separated by ASCII characters alone."""
+    if not (text_bytes(column)[0] >= 128).any():
+        return column
+    column = pc.replace_substring_regex(column, _SEPARATOR, " ")
+    return pc.replace_substring_regex(column, _WORD_LETTER, r" \1 ") if letters else column
+
+
+def hash_words(column: pa.Array, letters: bool = True) -> Words:
+    """Words of every text; byte positions are those in ``data``, which is in lower case.
+
+    Without ``letters``, scripts without spaces have runs of letters as words too.
+    """
+    data, bounds = text_bytes(with_ascii_spaces(pc.utf8_lower(pc.fill_null(column.cast(pa.large_string()), "")), letters))
     folded = FOLDED[data]
     inside = np.concatenate(([False], folded != 0, [False]))
     change = inside[1:] != inside[:-1]

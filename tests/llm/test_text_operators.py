@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skytrack.llm import (decontaminate, language, licences, mixing, near_copies, quality, quotes,
-                          repeats, syncmers, toxicity)
+                          repeats, syncmers, toxicity, words)
 
 RANDOM = np.random.default_rng(1)
 VOCABULARY = ["".join(RANDOM.choice(list("abcdefghij"), 5)) for _ in range(400)]
@@ -137,6 +137,16 @@ def test_benchmark_passages(spark, docs):
     assert [(r.doc_id, r.m.item_id, r.m.first_word, r.m.words) for r in found] == [(5, 1, 50, 30)]
 
 
+def test_words_end_at_unicode_marks_and_spaces():
+    def hashed(text):
+        return words.hash_words(pa.array([text])).hashes.tolist()
+
+    assert hashed("\u201cRotten\u201d\u00a0apples\u2014caf\u00e9\u3000bar") == hashed("rotten apples caf\u00e9 bar")
+    assert len(hashed("\u4eca\u65e5\u306f\u3001\u96e8\u3002")) == 4
+    assert hashed("\u4eca\u65e5\u306f\u3001\u96e8\u3002")[1:3] == hashed("\u65e5\u306f")
+    assert len(words.hash_words(pa.array(["\u4eca\u65e5\u3001\u96e8"]), letters=False).hashes) == 2
+
+
 def test_suffix_automaton_accepts_substrings_only():
     text = [0, 1, 0, 0, 1, 2, 0, 1]
     moves = language.suffix_automaton(text, 3)
