@@ -2,7 +2,8 @@
 
 Two generative models of hashed n-grams are counted: one over texts labelled
 good (the target), one over all texts. The log ratio of the probabilities they
-give a text is its importance weight. Documents are then drawn without
+give a text, for a passage of ``PASSAGE`` n-grams, is its importance weight, so
+length neither helps nor harms a text. Documents are then drawn without
 replacement in proportion to their weights: the Gumbel top-k rule adds a random
 Gumbel number to each log weight and keeps the k largest sums.
 
@@ -28,12 +29,15 @@ PRIOR = 10_000  # n-grams by which the target model is smoothed towards the othe
 TARGET_TEXTS = 20_000  # labelled good texts the target model is counted on, at most
 WORD_BUCKETS = 1 << 10  # few, so that each is well filled by a small corpus too
 CLASS_RUN = 5  # character classes in an n-gram
-LEAST_LOG_WEIGHT = -8.0  # k is the number of documents above this log weight
+PASSAGE = 50  # n-grams in the passage that a log weight stands for
+FEW = 30  # different n-grams at which a text counts half: less says little about it
+LEAST_LOG_WEIGHT = -10.0  # k is the number of documents above this log weight
+SLICE_BYTES = 1 << 20  # text scored at once in a task
 _STEPS = 1000  # resolution of the k-th largest sum
 
 
 def _classes() -> np.ndarray:
-    table = np.arange(256, dtype=np.uint64)
+    table = np.arange(256, dtype=np.uint8)
     for low, high in (("A", "Z"), ("a", "z"), ("0", "9")):
         table[ord(low):ord(high) + 1] = ord(low)
     table[128:] = ord("a")
@@ -53,10 +57,10 @@ def ngram_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     pairs[words.hashes[1:] == words.hashes[:-1]] = 0
     data, bounds = text_bytes(column)
     kind = _CLASS[data]
-    owner = np.repeat(np.arange(len(column), dtype=np.int32), np.diff(bounds))
-    changed = np.flatnonzero(np.concatenate((
-        [True], (kind[1:] != kind[:-1]) | (owner[1:] != owner[:-1])))[:len(kind)])
-    kind, owner = kind[changed], owner[changed]
+    begins = np.concatenate(([True], kind[1:] != kind[:-1]))[:len(kind)]
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    changed = np.flatnonzero(begins)
+    kind, owner = kind[changed].astype(np.uint64), np.searchsorted(bounds, changed, "right") - 1
     runs = kind.copy()
     for j in range(1, CLASS_RUN):
         runs[:-j] = runs[:-j] * np.uint64(257) + np.where(owner[j:] == owner[:-j], kind[j:], np.uint64(0))
@@ -70,7 +74,7 @@ def count_ngrams(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), SLICE_BYTES):
                 total += np.bincount(ngram_buckets(part)[0], minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
@@ -86,8 +90,7 @@ def learn_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, key:
     """Count both models; returns the function from a text column to its log weight.
 
     At most ``TARGET_TEXTS`` rows of ``labels(key, quality)`` with quality 1
-    define the target. Without any, every weight is 1. An empty or NULL text has
-    weight 1 too.
+    define the target. Without any, every log weight is 0.
     """
     good = (labels.where((F.col("quality") == 1) & F.col(key).isNotNull()).select(key)
             .orderBy(F.xxhash64(F.lit("quality"), key), key).limit(TARGET_TEXTS))
@@ -101,13 +104,24 @@ def learn_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, key:
 
     @F.arrow_udf("double")
     def log_weight(column: pa.Array) -> pa.Array:
-        sums = [np.bincount(owner, shared.value[bucket], len(part))
-                for part in slices(column) for bucket, owner in [ngram_buckets(part)]]
-        return pa.array(np.concatenate([np.zeros(0), *sums]))
+        return pa.array(np.concatenate([np.zeros(0), *(passage_weights(part, shared.value) for part in slices(column, SLICE_BYTES))]))
 
     return log_weight
 
 
+def passage_weights(column: pa.Array, ratio: np.ndarray) -> np.ndarray:
+    """Log weight of each text: its mean log ratio, for a passage of ``PASSAGE`` n-grams.
+
+    The mean is drawn towards 0 in texts of few different n-grams; a text said
+    ten times over weighs what it weighs once.
+    """
+    bucket, owner = ngram_buckets(column)
+    total = np.bincount(owner, ratio[bucket], len(column))
+    count = np.bincount(owner, minlength=len(column))
+    different = np.bincount(np.unique(owner * BUCKETS + bucket) // BUCKETS, minlength=len(column))
+    return PASSAGE * total / np.maximum(count, 1) * different / (different + FEW)
+
+
 def gumbel(key: Column, seed: int) -> Column:
     """A standard Gumbel number that depends on the key and seed alone."""
     u = (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -125,20 +139,24 @@ def top_k_from(sums: DataFrame, k: int) -> float:
     return float("-inf")
 
 
-def resample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-             least: float = LEAST_LOG_WEIGHT, seed: int = 1) -> tuple[Callable[[], Column], Callable[[], Column]]:
-    """Expressions over ``docs`` for the log weight, and for whether a document is drawn."""
+def resample(docs: DataFrame, labels: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text",
+             least: float = LEAST_LOG_WEIGHT, seed: int = 1) -> DataFrame:
+    """``row, log_weight, kept`` of every document: its columns ``keep``, and whether it is drawn.
+
+    Each text is scored once. Rows that repeat key and text are judged alike; an
+    empty or NULL text has weight 0 and is drawn like any other.
+    """
     weight = learn_quality(docs.sparkSession, docs, labels, key, text)
-    noise = gumbel(F.col(key), seed)
-    weights = stored(docs.select(weight(F.col(text)).alias("w"), noise.alias("g")), "weights")
-    k = weights.where(F.col("w") >= least).count()
-    edge = top_k_from(weights.select((F.col("w") + F.col("g")).alias("sum")), k) if k else float("inf")
-    return lambda: weight(F.col(text)), lambda log_weight: log_weight + noise >= edge
+    scored = stored(docs.select(F.struct(*keep).alias("row"), weight(F.col(text)).alias("log_weight"),
+                                gumbel(F.col(key), seed).alias("noise")), "scored")
+    drawn = F.col("log_weight") + F.col("noise")
+    k = scored.where(F.col("log_weight") >= least).count()
+    edge = top_k_from(scored.select(drawn.alias("sum")), k) if k else float("inf")
+    return scored.select("row", "log_weight", (drawn >= edge).alias("kept"))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Log importance weight of every document and whether the resampling keeps it."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    weight, drawn = resample(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return (docs.select("doc_id", weight().alias("log_weight"))
-            .withColumn("kept", drawn(F.col("log_weight"))))
+    return (resample(docs, spark.read.parquet(f"{folder}/labels.parquet"), ["doc_id"])
+            .select("row.doc_id", "log_weight", "kept"))

@@ -62,12 +62,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def slices(column: pa.Array) -> Iterator[pa.Array]:
-    """Parts of a column with about ``2 * SEGMENT_BYTES`` of text each, to bound a task's memory."""
+def slices(column: pa.Array, size: int = 2 * SEGMENT_BYTES) -> Iterator[pa.Array]:
+    """Parts of a column with about ``size`` bytes of text each, to bound a task's memory."""
     bounds = text_bytes(column)[1]
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + 2 * SEGMENT_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         yield column.slice(first, last - first)
         first = last
 

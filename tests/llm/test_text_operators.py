@@ -180,9 +180,26 @@ def test_quality_rejects_debris(spark):
     """Debris here is made-up symbol noise."""
     rows = [(i, prose(80) if i % 5 else " ".join(w + "$$%" for w in prose(80).split()), int(i % 5 > 0)) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
-    weight, drawn = quality.resample(table, table.where("doc_id < 100").select("doc_id", "quality"))
-    kept = table.withColumn("w", weight()).select("quality", drawn(F.col("w")).alias("kept")).collect()
-    assert all(r.kept == bool(r.quality) for r in kept)
+    kept = quality.resample(table, table.where("doc_id < 100").select("doc_id", "quality"), ["quality"])
+    assert all(r.kept == bool(r.quality) for r in kept.select("row.quality", "kept").collect())
+
+
+def test_quality_does_not_depend_on_length(spark):
+    """Made-up corpus whose target lacks one topic: its long texts are judged as its short ones."""
+    rare = ["".join(RANDOM.choice(list("klmnopq"), 5)) for _ in range(200)]
+    rows = [(i, prose(80), 1) for i in range(100)]
+    for i in range(20):
+        text = " ".join(RANDOM.choice(rare, 120)) + " $$$ &&&" * (i % 2) * 30
+        rows += [(1000 + i, text, None), (2000 + i, " ".join([text] * 10), None)]
+    rows += [(3000, "", None), (3001, None, None), (3001, None, None), (None, prose(10), None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    found = quality.resample(table, table.select("doc_id", "quality"), ["doc_id", "text"]).collect()
+    assert len(found) == len(rows)
+    weight = {r.row.doc_id: r.log_weight for r in found}
+    for i in range(20):
+        assert abs(weight[1000 + i] - weight[2000 + i]) < 0.1 * abs(weight[1000 + i]) + 0.1
+    assert weight[3000] == weight[3001] == 0
+    assert quality.resample(table.limit(0), table.select("doc_id", "quality"), ["doc_id"]).count() == 0
 
 
 def test_quotations_link_replies(spark):
