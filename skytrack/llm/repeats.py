@@ -8,20 +8,23 @@ equal anchors at equal offsets. Neighbouring strings with one anchor form a run.
 
 1. Runs whose anchor occurs once in the corpus hold nothing repeated.
 2. Runs that occur more than once as a whole are repeated as a whole.
-3. Only the others, around the ends of repeated passages, are compared string
-   by string, one for each different run.
+3. Of the others, around the ends of repeated passages, one of each kind is
+   compared string by string. Their bytes are sent to groups of whole anchors;
+   an anchor with very many kinds of runs is split over several groups, whose
+   different strings meet in a last step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from skytrack.llm.stored import stored
+from skytrack.llm.stored import Steps
 from skytrack.llm.syncmers import _least
 from skytrack.llm.words import _BASE, _BASE_INVERSE, _BYTE_VALUES, SEGMENT_BYTES, mix, powers, text_bytes
 
@@ -29,7 +32,7 @@ LENGTH = 400
 GRAM = 100
 _PLACE = np.uint64((1 << 22) - 1)
 RUNS = "array<struct<anchor: bigint, content: bigint, begin: int, width: int>>"
-STRINGS = "array<struct<anchor: int, content: bigint, begin: int>>"
+GROUP_RUNS = 1024  # runs compared together in a task, about
 
 
 class Runs:
@@ -94,62 +97,94 @@ def find_runs(text: Column, length: int = LENGTH, gram: int = GRAM) -> Column:
     return runs(text)
 
 
-def find_strings(text: Column, runs: Column, length: int = LENGTH, gram: int = GRAM) -> Column:
-    """Strings of a text to compare one by one.
+def same_strings(length: int) -> Callable[[pa.Table], pa.Table]:
+    """Compares the strings of the runs in a group: ``bytes`` of each run, from ``begin`` on.
 
-    ``runs`` has where the runs to compare begin.
+    Returns stretches of repeated strings. For split anchors also one of each
+    different string, with its hash as ``string``, to meet those of other groups.
     """
 
-    @F.arrow_udf(STRINGS)
-    def strings(column: pa.Array, known: pa.Array) -> pa.Array:
-        rows, ends = [], [0]
-        for text, marked in zip(column, known):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            compare = marked.values.to_numpy()
-            count = 0
-            for low, stretch in _stretches(data, length):
-                r = Runs(stretch, np.array([len(stretch)]), length, gram)
-                wanted = np.isin(r.begin + low, compare)
-                size = r.end[wanted] - r.begin[wanted]
-                at = np.repeat(r.begin[wanted] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                anchor = np.repeat(r.anchor[wanted], size) if len(at) else np.zeros(0, np.uint64)
-                rows.append((anchor, r.content(at, at + length), at + low))
-                count += len(at)
-            ends.append(ends[-1] + count)
-        columns = [np.concatenate(c) for c in zip(*rows)] if rows else [np.zeros(0, np.int64)] * 3
-        found = pa.StructArray.from_arrays(
-            [pa.array((columns[0].view(np.int64) >> 32).astype(np.int32)), pa.array(columns[1].view(np.int64)),
-             pa.array(columns[2].astype(np.int32))], ["anchor", "content", "begin"])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
-
-    return strings(text, runs)
+    def compare(group: pa.Table) -> pa.Table:
+        parts = group["bytes"].combine_chunks().cast(pa.large_binary())
+        bounds = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset:parts.offset + len(parts) + 1]
+        data = np.frombuffer(parts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=total[1:])
+        size = np.diff(bounds) - length + 1
+        run = np.repeat(np.arange(len(size)), size)
+        at = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
+        start = bounds[run] + at
+        strings = mix((total[start + length] - total[start]) * powers(_BASE_INVERSE, len(data) + 1)[start])
+        _, one, kind, count = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
+        again = count[kind] > 1
+        edge = np.diff(np.concatenate(([False], again, [False])).astype(np.int8))
+        seams = np.concatenate(([False], (run[1:] != run[:-1]) & again[1:] & again[:-1], [False]))
+        first, last = np.flatnonzero((edge > 0) | seams), np.flatnonzero((edge < 0) | seams) - 1
+        open_ = one[group["split"].to_numpy()[run[one]]]
+        owner = np.concatenate((run[first], run[open_]))
+        begin = group["begin"].to_numpy()[owner]
+        return pa.table({
+            "key": group["key"].take(pa.array(owner)), "print": group["print"].take(pa.array(owner)),
+            "begin": pa.array((begin + np.concatenate((at[first], at[open_]))).astype(np.int32)),
+            "end": pa.array((begin + np.concatenate((at[last], at[open_])) + length).astype(np.int32)),
+            "string": pa.array(np.concatenate((np.zeros(len(first), np.int64), strings[open_].view(np.int64))),
+                               mask=np.arange(len(owner)) < len(first))})
+
+    return compare
+
+
+def keyed(docs: DataFrame, key: str, text: str, **more: Column) -> DataFrame:
+    """``key, print, text``: a document is known by its key and a hash of its text.
+
+    So keys may repeat or be missing. Rows alike in both have the same repeats.
+    """
+    return docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("print"), F.col(text).alias("text"),
+                       *(c.alias(n) for n, c in more.items()))
+
+
+def of_document(one: DataFrame, other: DataFrame) -> Column:
+    return one["key"].eqNullSafe(other["key"]) & (one["print"] == other["print"])
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """``key, begins, ends``: stretches of bytes of each text that are repeated.
+    """``key, print, begins, ends``: stretches of bytes of each text that are repeated.
 
-    Stretches may overlap. Texts without any are left out. Keys are unique and
-    not NULL; matches never cross texts.
+    Stretches may overlap. Texts without any are left out; matches never cross texts.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
-    runs = stored(texts.select("key", F.explode(find_runs(F.col("text"), length, gram)).alias("r")).select("key", "r.*"), "runs")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = stored(runs.join(anchors, "anchor"), "repeated-runs")
-    kinds = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "begin")).alias("first"))
-    mixed = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("differ"), F.min("n").alias("least"))
-    judged = stored(runs.join(kinds, ["anchor", "content"]).join(mixed, "anchor").select(
-        "key", "begin", "width", (F.col("n") > 1).alias("whole"),
-        (F.col("differ") & (F.col("least") == 1) & (F.col("first") == F.struct("key", "begin"))).alias("compare")), "judged-runs")
-    some = judged.where("compare").groupBy("key").agg(F.collect_list("begin").alias("runs"))
-    strings = (texts.join(some, "key").select("key", F.explode(find_strings(F.col("text"), F.col("runs"), length, gram)).alias("s"))
-               .select("key", "s.*"))
-    same = Window.partitionBy("anchor", "content")
-    partly = (strings.withColumn("n", F.count("*").over(same)).where("n > 1")
-              .select("key", "begin", (F.col("begin") + length).alias("end")))
-    whole = judged.where("whole").select("key", "begin", (F.col("begin") + F.col("width") + length).alias("end"))
-    return partly.unionByName(whole).groupBy("key").agg(F.collect_list("begin").alias("begins"),
-                                                        F.collect_list("end").alias("ends"))
+    steps = Steps(docs.sparkSession)
+    texts = keyed(docs, key, text).where(F.octet_length("text") >= length)
+    every = steps.store(texts.select("key", "print", F.explode(find_runs(F.col("text"), length, gram)).alias("r"))
+                        .select("key", "print", "r.*"), "runs")
+    anchors = steps.store(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    runs = steps.store(every.join(anchors, "anchor"), "runs-with-common-anchor")
+    steps.drop("runs", "anchors")
+    kinds = steps.store(runs.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("key", "print", "begin", "width"))), "kinds-of-runs")
+    mixed = steps.store(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+                        .where("kinds > 1 and least = 1").select("anchor", "kinds"), "anchors-to-compare")
+    compare = steps.store(kinds.join(mixed, "anchor"), "runs-to-compare")
+    groups = max(1, compare.count() // GROUP_RUNS)
+    parts = F.ceil(F.col("kinds") / GROUP_RUNS)
+    wanted = (compare.withColumn("split", parts > 1)
+              .withColumn("group", F.struct(F.pmod("anchor", F.lit(groups)).alias("anchors"),
+                                            F.pmod(F.xxhash64("content"), parts).alias("part")))
+              .groupBy("key", "print").agg(F.collect_list(F.struct("group", "split", "begin", "width")).alias("runs")))
+    bytes_ = F.substring(F.col("text").cast("binary"), F.col("r.begin") + 1, F.col("r.width") + length)
+    found = steps.store(texts.join(wanted, of_document(texts, wanted))
+                   .select(texts["key"], texts["print"], "text", F.explode("runs").alias("r"))
+                   .select("key", "print", "r.group", "r.split", "r.begin", bytes_.alias("bytes"))
+                   .groupBy("group").applyInArrow(same_strings(length), StructType(
+                       [*runs.select("key", "print", "begin", F.col("begin").alias("end")).schema,
+                        StructField("string", LongType())])), "repeated-strings")
+    steps.drop("anchors-to-compare", "runs-to-compare")
+    partly = found.where("string is null").unionByName(
+        found.where("string is not null").withColumn("n", F.count("*").over(Window.partitionBy("string"))).where("n > 1").drop("n"))
+    whole = (runs.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+             .select("key", "print", "begin", (F.col("begin") + F.col("width") + length).alias("end")))
+    return partly.drop("string").unionByName(whole).groupBy("key", "print").agg(
+        F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
 
 
 def without_spans(text: Column, begins: Column, ends: Column) -> Column:
@@ -178,16 +213,17 @@ def without_spans(text: Column, begins: Column, ends: Column) -> Column:
     return cut(text, begins, ends)
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows with ``cut``: remaining bytes, and how much was removed; all columns stay."""
-    spans = repeated_spans(docs, key, text).withColumnRenamed("key", "spans_of")
-    return (docs.join(spans, docs[key] == F.col("spans_of"), "left").drop("spans_of")
-            .withColumn("cut", without_spans(F.col(text), F.col("begins"), F.col("ends"))).drop("begins", "ends"))
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: list[str | Column] | None = None) -> DataFrame:
+    """``row, cut`` of every document: its columns ``keep`` (all, unless given), and what remains of its text."""
+    spans = repeated_spans(docs, key, text)
+    rows = keyed(docs, key, text, row=F.struct(*(keep or docs.columns)))
+    return (rows.join(spans, of_document(rows, spans), "left")
+            .select("row", without_spans(F.col("text"), F.col("begins"), F.col("ends")).alias("cut")))
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is repeated elsewhere, and a digest of what remains."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return remove_repeats(docs).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "cut.n_removed", "cut.n_spans",
-        F.sha2("cut.kept", 256).alias("kept_sha256"))
+    return remove_repeats(docs, keep=["doc_id"]).select(
+        "row.doc_id", (F.octet_length("cut.kept") + F.col("cut.n_removed")).cast("bigint").alias("n_bytes"),
+        "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SEGMENT_BYTES = 1 << 21
+SEGMENT_BYTES = 1 << 19
 # Beyond ASCII: what is no part of a word, and letters of scripts without spaces.
 _SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}\p{Cf}]|\x{200B}"
 _WORD_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)"

@@ -30,17 +30,33 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string, source string, key string")
 
 
-def test_repeats_equal_brute_force(docs):
-    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
-    seen = Counter(t[i:i + 400] for t in texts.values() for i in range(len(t) - 399))
-    for row in repeats.remove_repeats(docs).select("doc_id", "cut.*").collect():
-        text = texts[row.doc_id]
+def check_repeats(table):
+    """Compare with counting every 400-byte string of every row."""
+    texts = [(r.doc_id, (r.text or "").encode()) for r in table.collect()]
+    seen = Counter(t[i:i + 400] for _, t in texts for i in range(len(t) - 399))
+    expected = []
+    for key, text in texts:
         gone = bytearray(len(text))
         for i in range(len(text) - 399):
             if seen[text[i:i + 400]] > 1:
                 gone[i:i + 400] = b"\1" * 400
-        assert bytes(row.kept) == bytes(b for b, g in zip(text, gone) if not g)
-        assert (row.n_removed, row.n_spans) == (sum(gone), len([x for x in bytes(gone).split(b"\0") if x]))
+        expected.append((key or -1, bytes(b for b, g in zip(text, gone) if not g), sum(gone),
+                         len([x for x in bytes(gone).split(b"\0") if x])))
+    found = repeats.remove_repeats(table, keep=["doc_id"]).select("row.doc_id", "cut.*").collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id or -1, bytes(r.kept), r.n_removed, r.n_spans) for r in found) == sorted(expected)
+
+
+def test_repeats_equal_brute_force(docs):
+    check_repeats(docs)
+
+
+def test_repeats_with_a_very_common_passage(spark, monkeypatch):
+    """One passage in many made-up contexts, so its anchors are split over groups; repeated and missing ids."""
+    monkeypatch.setattr(repeats, "GROUP_RUNS", 4)
+    passage = prose(90)
+    rows = [(i // 2 if i % 5 else None, " ".join([prose(40), *passage.split()[i % 7:80 + i % 9], prose(40)])) for i in range(30)]
+    check_repeats(spark.createDataFrame([*rows, rows[3], rows[5]], "doc_id bigint, text string"))
+    check_repeats(spark.createDataFrame([], "doc_id bigint, text string"))
 
 
 def test_near_copies_form_one_class(docs):
