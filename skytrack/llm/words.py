@@ -93,6 +93,23 @@ def with_ascii_spaces(column: pa.Array, letters: bool) -> pa.Array:
     return pc.replace_substring_regex(column, _WORD_LETTER, r" \1 ") if letters else column
 
 
+def hash_stretches(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each stretch; stretches are in order and do not overlap."""
+    hashes = np.empty(len(begins), np.uint64)
+    i = 0
+    while i < len(begins):
+        low = begins[i]
+        j = max(i + 1, int(np.searchsorted(ends, low + SEGMENT_BYTES, "right")))
+        part = data[low:ends[j - 1]]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * powers(_BASE, len(part)), out=total[1:])
+        at = begins[i:j] - low
+        hashes[i:j] = ((total[ends[i:j] - low] - total[at])
+                       * powers(_BASE_INVERSE, len(part) + 1)[at])
+        i = j
+    return mix(hashes)
+
+
 def hash_words(column: pa.Array, letters: bool = True) -> Words:
     """Words of every text; byte positions are those in ``data``, which is in lower case.
 
@@ -106,19 +123,7 @@ def hash_words(column: pa.Array, letters: bool = True) -> Words:
     seams = bounds[inside[bounds] & inside[bounds + 1]]
     begin[seams] = end[seams] = True
     begins, ends = np.flatnonzero(begin), np.flatnonzero(end)
-    hashes = np.empty(len(begins), np.uint64)
-    i = 0
-    while i < len(begins):
-        low = begins[i]
-        j = max(i + 1, int(np.searchsorted(ends, low + SEGMENT_BYTES, "right")))
-        part = folded[low:ends[j - 1]]
-        total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[part] * powers(_BASE, len(part)), out=total[1:])
-        at = begins[i:j] - low
-        hashes[i:j] = ((total[ends[i:j] - low] - total[at])
-                       * powers(_BASE_INVERSE, len(part) + 1)[at])
-        i = j
-    return Words(mix(hashes), begins, ends, np.searchsorted(begins, bounds), data)
+    return Words(hash_stretches(folded, begins, ends), begins, ends, np.searchsorted(begins, bounds), data)
 
 
 def hash_shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
