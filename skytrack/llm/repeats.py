@@ -33,6 +33,7 @@ GRAM = 100
 _PLACE = np.uint64((1 << 22) - 1)
 RUNS = "array<struct<anchor: bigint, content: bigint, begin: int, width: int>>"
 GROUP_RUNS = 1024  # runs compared together in a task, about
+ANCHOR_RUNS = 8192  # kinds of runs with one anchor compared together; more are split
 
 
 class Runs:
@@ -166,7 +167,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         .where("kinds > 1 and least = 1").select("anchor", "kinds"), "anchors-to-compare")
     compare = steps.store(kinds.join(mixed, "anchor"), "runs-to-compare")
     groups = max(1, compare.count() // GROUP_RUNS)
-    parts = F.ceil(F.col("kinds") / GROUP_RUNS)
+    parts = F.ceil(F.col("kinds") / ANCHOR_RUNS)
     wanted = (compare.withColumn("split", parts > 1)
               .withColumn("group", F.struct(F.pmod("anchor", F.lit(groups)).alias("anchors"),
                                             F.pmod(F.xxhash64("content"), parts).alias("part")))

@@ -52,7 +52,7 @@ def test_repeats_equal_brute_force(docs):
 
 def test_repeats_with_a_very_common_passage(spark, monkeypatch):
     """One passage in many made-up contexts, so its anchors are split over groups; repeated and missing ids."""
-    monkeypatch.setattr(repeats, "GROUP_RUNS", 4)
+    monkeypatch.setattr(repeats, "ANCHOR_RUNS", 4)
     passage = prose(90)
     rows = [(i // 2 if i % 5 else None, " ".join([prose(40), *passage.split()[i % 7:80 + i % 9], prose(40)])) for i in range(30)]
     check_repeats(spark.createDataFrame([*rows, rows[3], rows[5]], "doc_id bigint, text string"))
