@@ -12,9 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.schemas import (AIRLINE_ENVELOPE, AIRLINE_FIELDS, AIRPORT_ENVELOPE,
-                              AIRPORT_FIELDS, FLIGHT_FIELDS, ZONE_CORNERS, ZONE_ENVELOPE,
-                              ZONE_FIELDS)
+from skytrack.schemas import AIRLINE_FIELDS, AIRPORT_FIELDS, FLIGHT_FIELDS, ZONE_CORNERS, ZONE_FIELDS
 from skytrack.sources import feed
 from skytrack.sources.tables import read_flights, read_table
 from skytrack.sources.topics import Transport, publish, read_topic
@@ -66,10 +64,10 @@ def feed_messages(payloads: DataFrame) -> DataFrame:
     stamp = feed.envelope_stamp(F.col("fetched_at"))
 
     def from_records(kind: str, fields: list[tuple[str, str]]) -> DataFrame:
-        recs = feed.payload_records(payloads, kind)
-        data = F.struct(*[feed.json_field(F.col("rec"), src).alias(dst) for src, dst in fields])
-        return recs.select("fetch_id", F.col("record_ord").cast("int").alias("record_ord"),
-                           F.lit(kind).alias("topic"), feed.encode_envelope(stamp, data).alias("value"))
+        recs = feed.payload_records(payloads, kind, [src for src, _ in fields])
+        data = F.struct(*[F.col(f"rec.{src}").alias(dst) for src, dst in fields])
+        return recs.select("fetch_id", "record_ord", F.lit(kind).alias("topic"),
+                           feed.encode_records(stamp, data).alias("value"))
 
     flights = from_records("flights", [(c, c) for c in FLIGHT_FIELDS])
     airlines = from_records("airlines", feed.AIRLINE_KEYS)
@@ -164,31 +162,28 @@ def route_flight_messages(spark: SparkSession, messages: DataFrame, flights_path
 
 # --- lookup snapshots ---------------------------------------------------------------
 
-def newest_send(messages: DataFrame, envelope_schema, fields: list[str]) -> DataFrame:
+def newest_send(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Decoded records of the newest complete send of a lookup topic.
 
     The feed re-sends a whole lookup under one envelope timestamp, so the
     newest send is the set of messages carrying the greatest timestamp.
     Undecodable messages and messages without a timestamp are skipped.
     """
-    env = feed.decode_envelope(F.col("value"), envelope_schema)
-    decoded = (messages.select("kafka_partition", "kafka_offset", env.alias("env"))
-               .select("kafka_partition", "kafka_offset",
-                       *[F.col(f"env.data.{c}").alias(c) for c in fields],
-                       feed.envelope_time(F.col("env.timestamp")).alias("fetched_at"))
+    decoded = (feed.decode_messages(messages, fields, ["kafka_partition", "kafka_offset"])
+               .withColumn("fetched_at", feed.envelope_time(F.col("timestamp"))).drop("timestamp")
                .where(F.col("fetched_at").isNotNull()))
     return decoded.where(F.col("fetched_at") == decoded.agg(F.max("fetched_at")).scalar())
 
 
 def airline_snapshot(messages: DataFrame) -> DataFrame:
     """Newest complete send of the airlines topic: name, code, icao, fetched_at."""
-    send = newest_send(messages.where(F.col("topic") == "airlines"), AIRLINE_ENVELOPE, AIRLINE_FIELDS)
+    send = newest_send(messages.where(F.col("topic") == "airlines"), dict.fromkeys(AIRLINE_FIELDS, "string"))
     return send.select(*AIRLINE_FIELDS, "fetched_at")
 
 
 def airport_snapshot(messages: DataFrame) -> DataFrame:
     """Newest complete send of the airports topic: the six fields and fetched_at."""
-    send = newest_send(messages.where(F.col("topic") == "airports"), AIRPORT_ENVELOPE, AIRPORT_FIELDS)
+    send = newest_send(messages.where(F.col("topic") == "airports"), dict.fromkeys(AIRPORT_FIELDS, "string"))
     return send.select(*AIRPORT_FIELDS, "fetched_at")
 
 
@@ -201,7 +196,7 @@ def zone_snapshot(messages: DataFrame) -> DataFrame:
     task.
     """
     from pyspark.sql import Window
-    send = newest_send(messages.where(F.col("topic") == "zones"), ZONE_ENVELOPE, ZONE_FIELDS)
+    send = newest_send(messages.where(F.col("topic") == "zones"), {c: "double" if c in ZONE_CORNERS else "string" for c in ZONE_FIELDS})
     counts = send.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("n"))
     starts = counts.select(
         "kafka_partition",
@@ -209,7 +204,7 @@ def zone_snapshot(messages: DataFrame) -> DataFrame:
     within = F.row_number().over(Window.partitionBy("kafka_partition").orderBy("kafka_offset"))
     numbered = send.withColumn("pos", within - 1).join(starts, "kafka_partition")
     return numbered.select("zone", "subzone",
-                           *[feed.finite_or_null(F.col(c)).alias(c) for c in ZONE_CORNERS],
+                           *ZONE_CORNERS,
                            (F.col("start") + F.col("pos")).cast("int").alias("zone_ord"),
                            "fetched_at")
 

@@ -29,23 +29,6 @@ ZONE_CORNERS = ["tl_y", "tl_x", "br_y", "br_x"]
 FLIGHT_DATA = T.StructType(
     [T.StructField(f, T.IntegerType() if f == "time" else T.StringType())
      for f in FLIGHT_FIELDS])
-AIRLINE_DATA = T.StructType([T.StructField(f, T.StringType()) for f in AIRLINE_FIELDS])
-AIRPORT_DATA = T.StructType([T.StructField(f, T.StringType()) for f in AIRPORT_FIELDS])
-ZONE_DATA = T.StructType(
-    [T.StructField("zone", T.StringType()), T.StructField("subzone", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in ZONE_CORNERS])
-
-
-def envelope(data: T.StructType) -> T.StructType:
-    """Message envelope: the poll's zone-less ISO timestamp and one record."""
-    return T.StructType([T.StructField("timestamp", T.StringType()),
-                         T.StructField("data", data)])
-
-
-FLIGHT_ENVELOPE = envelope(FLIGHT_DATA)
-AIRLINE_ENVELOPE = envelope(AIRLINE_DATA)
-AIRPORT_ENVELOPE = envelope(AIRPORT_DATA)
-ZONE_ENVELOPE = envelope(ZONE_DATA)
 
 # Landed flight table: the 18 wire fields plus the hourly partition columns.
 FLIGHTS_TABLE = T.StructType(

@@ -1,10 +1,9 @@
 """The raw feed: API payloads, topic messages and their JSON envelopes.
 
-Raw API responses (``feed_payloads``) are parsed into ``VARIANT`` values so a
-field keeps its JSON type: strings stay strings, numbers keep their text, and
-a payload that is not an array of objects is recognised and skipped. Topic
-messages (``feed_msgs`` or a Kafka topic) are decoded with the fixed envelope
-schemas, the way the ingest reads them.
+Raw API responses (``feed_payloads``) and topic messages (``feed_msgs`` or a
+Kafka topic) are read with their numbers as written (see ``json_text``). A
+response that is not an array of objects is skipped; a message that is not
+valid JSON gives a row of NULLs.
 """
 
 from __future__ import annotations
@@ -12,144 +11,84 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.schemas import (AIRPORT_FIELDS, FLIGHT_ENVELOPE, FLIGHT_FIELDS,
-                              ZONE_CORNERS)
+from skytrack.schemas import AIRPORT_FIELDS, FLIGHT_FIELDS, ZONE_CORNERS
+from skytrack.sources.json_text import (as_double, as_integer, as_text, is_string, marked,
+                                        read_json, unmarked)
 
 # Envelope timestamps are written with microseconds and no zone.
 ENVELOPE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # API keys of an airline record and the lower-case names they are published under.
 AIRLINE_KEYS = [("Name", "name"), ("Code", "code"), ("ICAO", "icao")]
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-# --- variant helpers ---------------------------------------------------------
-
-def json_field(value: Column, name: str) -> Column:
-    """A field of a JSON object as VARIANT (NULL when missing)."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
-def json_type(value: Column) -> Column:
-    """JSON type name of a VARIANT (``BIGINT``, ``DECIMAL(p,s)``, ``STRING``, ``OBJECT<..>`` ...)."""
-    return F.schema_of_variant(value)
-
-
-def is_json_object(value: Column) -> Column:
-    """The VARIANT holds a JSON object."""
-    return F.coalesce(json_type(value).startswith("OBJECT"), F.lit(False))
-
-
-def is_json_integer(value: Column) -> Column:
-    """The VARIANT holds a JSON integer."""
-    t = json_type(value)
-    return F.coalesce(t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
-
-
-def is_json_number(value: Column) -> Column:
-    """The VARIANT holds a JSON number."""
-    t = json_type(value)
-    return F.coalesce(t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
-                      F.lit(False))
-
-
-def json_text(value: Column) -> Column:
-    """A JSON string as is, a number as its text; NULL for null or missing."""
-    return F.try_variant_get(value, "$", "string")
-
-
-def json_integer(value: Column) -> Column:
-    """A JSON integer as bigint; anything else (string, fraction, null) is NULL."""
-    return F.when(is_json_integer(value), F.try_variant_get(value, "$", "bigint"))
+# --- raw API payloads ----------------------------------------------------------
 
+def _struct_of(fields: list[str]) -> str:
+    return "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">"
 
-# --- raw API payloads ----------------------------------------------------------
 
-def payload_records(payloads: DataFrame, kind: str, text_fields: list[str] | None = None) -> DataFrame:
-    """One row per element of each payload's JSON array: fetch_id, record_ord, fetched_at, rec, txt.
+def payload_records(payloads: DataFrame, kind: str, fields: list[str]) -> DataFrame:
+    """One row per element of each payload's JSON array: fetch_id, record_ord, fetched_at, rec.
 
-    ``rec`` is the element as VARIANT (JSON types kept); ``txt`` holds the
-    ``text_fields`` of the element as text, a number as written in the
-    payload (decimal text, not the normalised variant form). A payload that is
+    ``rec`` has the ``fields`` of the element as marked texts. A payload that is
     not valid JSON, not an array, or holds a non-object element yields no rows.
     """
-    doc = F.try_parse_json("payload")
-    elements = F.try_variant_get(doc, "$", "array<variant>")
-    objects_only = F.forall(elements, lambda e: is_json_object(e))
-    fields = text_fields or []
-    if fields:
-        texts = F.from_json("payload", "array<struct<" + ",".join(
-            f"`{f}`:string" for f in fields) + ">>")
-        items = F.arrays_zip(elements.alias("rec"), texts.alias("txt"))
-    else:
-        items = F.transform(elements, lambda e: F.struct(e.alias("rec")))
-    return (payloads.where(F.col("kind") == kind)
-            .select("fetch_id", "fetched_at", F.when(objects_only, items).alias("items"))
-            .select("fetch_id", "fetched_at", F.posexplode("items").alias("record_ord", "item"))
-            .select("fetch_id", "fetched_at", "record_ord", "item.*"))
+    rows = payloads.where(F.col("kind") == kind).select(
+        "fetch_id", "fetched_at", read_json(marked(F.col("payload")), f"array<{_struct_of(fields)}>").alias("items"))
+    return (rows.where(F.forall("items", lambda e: e.isNotNull()))
+            .select("fetch_id", "fetched_at", F.posexplode("items").alias("record_ord", "rec"))
+            .withColumn("record_ord", F.col("record_ord").cast("int")))
+
+
+def _normalized(payloads: DataFrame, kind: str, fields: list[tuple[str, str]]) -> DataFrame:
+    recs = payload_records(payloads, kind, [source for source, _ in fields])
+    return recs.select("fetch_id", "record_ord", "fetched_at", *[
+        (as_integer(F.col(f"rec.{source}"), "bigint") if source == "time" else as_text(F.col(f"rec.{source}"))).alias(name)
+        for source, name in fields])
 
 
 def normalize_flights(payloads: DataFrame) -> DataFrame:
     """Flight API responses -> one row per flight record with the 18 feed fields."""
-    text_fields = [c for c in FLIGHT_FIELDS if c != "time"]
-    recs = payload_records(payloads, "flights", text_fields)
-    cols = [json_integer(json_field(F.col("rec"), c)).alias(c) if c == "time"
-            else F.col(f"txt.{c}").alias(c) for c in FLIGHT_FIELDS]
-    return recs.select("fetch_id", F.col("record_ord").cast("int").alias("record_ord"),
-                       "fetched_at", *cols)
+    return _normalized(payloads, "flights", [(c, c) for c in FLIGHT_FIELDS])
 
 
 def normalize_airlines(payloads: DataFrame) -> DataFrame:
     """Airline API responses -> rows with lower-case fields name, code, icao."""
-    recs = payload_records(payloads, "airlines", [k for k, _ in AIRLINE_KEYS])
-    return recs.select("fetch_id", F.col("record_ord").cast("int").alias("record_ord"),
-                       "fetched_at", *[F.col(f"txt.{k}").alias(n) for k, n in AIRLINE_KEYS])
+    return _normalized(payloads, "airlines", AIRLINE_KEYS)
 
 
 def normalize_airports(payloads: DataFrame) -> DataFrame:
     """Airport API responses -> rows with the six airport fields as text."""
-    recs = payload_records(payloads, "airports", AIRPORT_FIELDS)
-    return recs.select("fetch_id", F.col("record_ord").cast("int").alias("record_ord"),
-                       "fetched_at", *[F.col(f"txt.{c}").alias(c) for c in AIRPORT_FIELDS])
-
-
-_BOX = "struct<tl_y:double,tl_x:double,br_y:double,br_x:double>"
-ZONE_TREE_SCHEMA = (f"map<string,struct<tl_y:double,tl_x:double,br_y:double,br_x:double,"
-                    f"subzones:map<string,{_BOX}>>>")
+    return _normalized(payloads, "airports", [(c, c) for c in AIRPORT_FIELDS])
 
 
 def flatten_zones(payloads: DataFrame) -> DataFrame:
     """Zone trees -> one box per subzone, or per zone without subzones, in feed order.
 
     A zone with a ``subzones`` key contributes only its subzones (none when
-    that object is empty); deeper levels are ignored; a missing or
+    that is empty or null); deeper levels are ignored; a missing or
     non-numeric corner is NULL and never inherited. ``zone_ord`` numbers the
     boxes of a payload from 0 in the key order of the text: each zone becomes
     its list of boxes, the lists are concatenated in order, and the position
     in the concatenation is the box's number, all within the payload's row.
     """
-    tree = F.from_json("payload", ZONE_TREE_SCHEMA)
+    objects = "map<string,map<string,string>>"
 
-    def box(zone, subzone, corners):
+    def box(zone: Column, subzone: Column, corners: Column) -> Column:
         return F.struct(zone.alias("zone"), subzone.alias("subzone"),
-                        *[corners[c].alias(c) for c in ZONE_CORNERS])
+                        *[as_double(corners[c]).alias(c) for c in ZONE_CORNERS])
 
-    def zone_boxes(entry):
+    def zone_boxes(entry: Column) -> Column:
         own = F.array(box(entry["key"], F.lit(None).cast("string"), entry["value"]))
-        subs = F.transform(F.map_entries(entry["value"]["subzones"]),
-                           lambda sub: box(entry["key"], sub["key"], sub["value"]))
-        return F.when(entry["value"]["subzones"].isNull(), own).otherwise(subs)
+        below = F.map_entries(F.from_json(entry["value"]["subzones"], objects))
+        subs = F.coalesce(F.transform(below, lambda sub: box(entry["key"], sub["key"], sub["value"])), F.slice(own, 1, 0))
+        return F.when(F.map_contains_key(entry["value"], "subzones"), subs).otherwise(own)
 
-    boxes = F.flatten(F.transform(F.map_entries(tree), zone_boxes))
+    boxes = F.flatten(F.transform(F.map_entries("tree"), zone_boxes))
     rows = (payloads.where(F.col("kind") == "zones")
+            .select("fetch_id", "fetched_at", read_json(marked(F.col("payload")), objects).alias("tree"))
             .select("fetch_id", "fetched_at", F.posexplode(boxes).alias("zone_ord", "b")))
-    return rows.select("fetch_id", F.col("zone_ord").cast("int").alias("zone_ord"), "fetched_at",
-                       "b.zone", "b.subzone",
-                       *[finite_or_null(F.col(f"b.{c}")).alias(c) for c in ZONE_CORNERS])
-
-
-def finite_or_null(c: Column) -> Column:
-    """NULL for NaN and infinities, which the JSON reader makes of quoted "NaN" and "Infinity"."""
-    return F.when(F.abs(c) < float("inf"), c)
+    return rows.select("fetch_id", F.col("zone_ord").cast("int").alias("zone_ord"), "fetched_at", "b.*")
 
 
 # --- envelopes -------------------------------------------------------------------
@@ -175,9 +114,23 @@ def encode_envelope(stamp: Column, data: Column) -> Column:
     return F.to_json(env, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def decode_envelope(value: Column, schema) -> Column:
-    """Parse a message value against a fixed envelope schema (malformed -> all-NULL)."""
-    return F.from_json(value.cast("string"), schema)
+def encode_records(stamp: Column, records: Column) -> Column:
+    """An envelope whose data are marked texts, written with their JSON types and numbers as they came."""
+    env = F.struct(stamp.alias("timestamp"), records.alias("data"))
+    return unmarked(F.to_json(env, {"ignoreNullFields": "false"})).cast("binary")
+
+
+def decode_messages(messages: DataFrame, fields: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Columns ``keep``, the envelope's ``timestamp`` text, and the ``fields`` of its data.
+
+    ``fields`` maps names to string, int or double. A value that does not have
+    the field's type is NULL; in a string field any value is its JSON text.
+    """
+    readers = {"string": as_text, "int": lambda c: as_integer(c, "int"), "double": as_double}
+    schema = f"struct<timestamp:string,data:{_struct_of(list(fields))}>"
+    env = messages.select(*(keep or []), read_json(marked(F.col("value").cast("string")), schema).alias("env"))
+    return env.select(*(keep or []), as_text(F.col("env.timestamp")).alias("timestamp"),
+                      *[readers[kind](F.col(f"env.data.{name}")).alias(name) for name, kind in fields.items()])
 
 
 def envelope_wall_clock(text: Column) -> Column:
@@ -192,11 +145,9 @@ def envelope_time(text: Column) -> Column:
 
 def decode_flight_messages(messages: DataFrame) -> DataFrame:
     """Flight messages -> 18 decoded fields plus ``fetched_at`` (the envelope time)."""
-    env = decode_envelope(F.col("value"), FLIGHT_ENVELOPE).alias("env")
-    decoded = messages.select(env)
-    return decoded.select(*[F.col(f"env.data.{c}").alias(c) for c in FLIGHT_FIELDS],
-                          envelope_time(F.col("env.timestamp")).alias("fetched_at"),
-                          envelope_wall_clock(F.col("env.timestamp")).alias("fetched_utc"))
+    decoded = decode_messages(messages, {c: "int" if c == "time" else "string" for c in FLIGHT_FIELDS})
+    return decoded.select(*FLIGHT_FIELDS, envelope_time(F.col("timestamp")).alias("fetched_at"),
+                          envelope_wall_clock(F.col("timestamp")).alias("fetched_utc"))
 
 
 def encode_flight_rows(flights: DataFrame, stamp: Column) -> DataFrame:
@@ -218,22 +169,19 @@ def flight_message_status(value: Column) -> Column:
     integer in 0..2^31-1; ``bad_position``: latitude/longitude not JSON
     numbers within -90..90 / -180..180.
     """
-    doc = F.try_parse_json(value.cast("string"))
-    data = json_field(doc, "data")
-    ident = json_field(data, "id")
-    time = json_field(data, "time")
-    lat, lon = json_field(data, "latitude"), json_field(data, "longitude")
-    id_ok = (F.coalesce(json_type(ident) == "STRING", F.lit(False))
-             & ~F.coalesce(json_text(ident).isin(*SENTINEL_TEXTS), F.lit(False)))
-    t = F.try_variant_get(time, "$", "decimal(38,0)")
-    time_ok = is_json_integer(time) & F.coalesce(t.between(0, 2147483647), F.lit(False))
-
-    def in_range(v, bound):
-        d = F.try_variant_get(v, "$", "double")
-        return is_json_number(v) & F.coalesce(d.between(-bound, bound), F.lit(False))
-
-    return (F.when(~(is_json_object(doc) & is_json_object(data)), F.lit("malformed"))
-            .when(~id_ok, F.lit("no_id"))
-            .when(~time_ok, F.lit("bad_time"))
-            .when(~(in_range(lat, 90.0) & in_range(lon, 180.0)), F.lit("bad_position"))
-            .otherwise(F.lit("ok")))
+    data = F.get(F.transform(F.array(read_json(marked(value.cast("string")), "struct<data:map<string,string>>")),
+                             lambda env: F.struct(env["data"].isNotNull().alias("there"), *[
+                                 env["data"][c].alias(c) for c in ("id", "time", "latitude", "longitude")])), F.lit(0))
+
+    def in_range(number: Column, most: float) -> Column:
+        return F.coalesce(as_double(number).between(-most, most), F.lit(False))
+
+    def status(d: Column) -> Column:
+        time_ok = F.coalesce(as_integer(d["time"], "int") >= 0, F.lit(False))
+        return (F.when(~F.coalesce(d["there"], F.lit(False)), F.lit("malformed"))
+                .when(~is_string(d["id"]) | d["id"].isin(*SENTINEL_TEXTS), F.lit("no_id"))
+                .when(~time_ok, F.lit("bad_time"))
+                .when(~(in_range(d["latitude"], 90.0) & in_range(d["longitude"], 180.0)), F.lit("bad_position"))
+                .otherwise(F.lit("ok")))
+
+    return F.get(F.transform(F.array(data), status), F.lit(0))

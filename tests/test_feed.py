@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from skytrack.plans import feed_jobs
 from skytrack.sources import feed
 
 WHEN = dt.datetime(2026, 3, 2, 12, 0, 0)
@@ -34,6 +35,43 @@ def test_flight_records_keep_text_and_typed_time(spark):
     assert out[2]["time"] is None
 
 
+def test_numbers_stay_as_written(spark):
+    # Made-up responses with numbers that readers like to rewrite, a repeated key, and text after the array.
+    texts = ["0.0005", "17.0", "-0.0", "1e5", "5E-4", "123456789012345678901234567890.10"]
+    good = "[" + ",".join(f'{{"id":"a\\"1.5","id":"b","latitude":{t},"time":{t}}}' for t in texts) + "]"
+    rows = [("flights", good), ("flights", good + " x"), ("flights", good + "]"), ("flights", '[{"latitude": 01}]')]
+    out = feed.normalize_flights(_payloads(spark, rows)).orderBy("record_ord").collect()
+    assert [(r.fetch_id, r.id, r.latitude, r.time) for r in out] == [(0, "b", t, None) for t in texts]
+
+
+def test_one_large_response(spark):
+    # Made-up response of 20 MB in one row.
+    record = '{"id": "%s", "latitude": 0.50, "time": 1}' % ("x" * 1000)
+    payload = F.concat(F.lit("["), F.repeat(F.lit(record + ","), 20_000), F.lit(record + "]"))
+    table = _payloads(spark, [("flights", "")]).withColumn("payload", payload)
+    assert feed.normalize_flights(table).where("latitude = '0.50'").count() == 20_001
+
+
+def test_messages_must_be_whole_json(spark):
+    # Made-up messages: text or a bracket after the object, and values of other types than the fields'.
+    body = '{"timestamp": "2026-03-02T01:00:00", "data": {"id": 7, "latitude": 0.0005, "time": 99999999999, "number": true}}'
+    msgs = spark.createDataFrame([(i, v.encode()) for i, v in enumerate([body, body + " xyz", body + "}", "", "5", body + "," + body])],
+                                 "kafka_offset int, value binary")
+    good, *bad = feed.decode_messages(msgs, {"id": "string", "latitude": "string", "time": "int", "number": "string"},
+                                      ["kafka_offset"]).orderBy("kafka_offset").collect()
+    assert tuple(good) == (0, "2026-03-02T01:00:00", "7", "0.0005", None, "true")
+    assert all(tuple(r)[1:] == (None,) * 5 for r in bad)
+
+
+def test_published_values_keep_their_types(spark):
+    # Made-up response with a number, a number in quotes and a truth value.
+    text = '[{"id": "5", "latitude": 0.0005, "altitude": 17.0, "number": true, "callsign": "a\\"b", "heading": null}]'
+    value = feed_jobs.feed_messages(_payloads(spark, [("flights", text)])).first().value.decode()
+    assert '"latitude":0.0005,' in value and '"altitude":17.0,' in value
+    data = json.loads(value)["data"]
+    assert (data["id"], data["number"], data["callsign"], data["heading"]) == ("5", True, 'a"b', None)
+
+
 def test_airline_keys_are_case_exact(spark):
     # Made-up airline response.
     text = json.dumps([{"Name": "Alpha Air ", "Code": "AA", "ICAO": 123, "name": "ignored"}])
@@ -43,6 +81,9 @@ def test_airline_keys_are_case_exact(spark):
 
 def test_zone_tree_flattening_rules(spark):
     # Made-up zone tree covering each rule.
+    null_subzones = '{"lost": {"tl_y": 1, "subzones": null}, "kept": {"tl_y": "Infinity", "tl_x": 2}}'
+    rows = feed.flatten_zones(_payloads(spark, [("zones", null_subzones)])).collect()
+    assert [(r.zone_ord, r.zone, r.tl_y, r.tl_x) for r in rows] == [(0, "kept", None, 2.0)]
     tree = ('{"europe": {"tl_y": 72, "tl_x": -25, "br_y": 33, "br_x": 45, '
             '"subzones": {"west": {"tl_y": 71.5, "tl_x": -24, "br_y": 34, "br_x": 12}, '
             '"east": {"tl_y": 71.5, "tl_x": 12, "br_y": "34", "subzones": {"deep": {"tl_y": 1}}}}}, '
