@@ -78,13 +78,18 @@ def report_gaps(spark: SparkSession, folder: str) -> DataFrame:
                     gap.cast("int").alias("gap_seconds")))
 
 
-def takeoffs_landings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each change of a flight between ground and air, in time order."""
-    rows = (read_flights(spark, folder)
+def flight_states(flights: DataFrame) -> DataFrame:
+    """(id, time, air): whether a flight was in the air; one report on the ground at a time decides."""
+    rows = (flights
             .select(null_sentinel("id").alias("id"), "time",
                     read_double(null_sentinel("on_ground")).alias("g"))
             .where(F.col("id").isNotNull() & F.col("time").isNotNull() & F.col("g").isNotNull()))
-    states = rows.groupBy("id", "time").agg(F.bool_and(F.col("g") == 0).alias("air"))
+    return rows.groupBy("id", "time").agg(F.bool_and(F.col("g") == 0).alias("air"))
+
+
+def takeoffs_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change of a flight between ground and air, in time order."""
+    states = flight_states(read_flights(spark, folder))
     pairs = consecutive_pairs(states, "id", ["time"], carry=["air"])
     changed = pairs.where(F.col("air") != F.col("prev_air"))
     return changed.select("id", "time", F.when(F.col("air"), F.lit("takeoff"))

@@ -15,13 +15,14 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
+def duckdb_views(folder: str, files: str = "") -> duckdb.DuckDBPyConnection:
+    """The tables of a folder as views; ``files`` is the pattern within a table that is a folder itself."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}{files}')")
     return con
 
 
