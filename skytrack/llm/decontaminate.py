@@ -4,23 +4,29 @@ For an item of m words every m-word window of a document gets a SimHash of its
 five-word shingles. Fingerprints are cut into ``RADIUS + 1`` blocks; two that
 differ in at most ``RADIUS`` bits agree in a block, so looking up each block
 finds every item within the radius. Each window found is then compared on the
-full weighted shingle sets. Windows that share no shingle with an item of
-their size have similarity 0 and are not fingerprinted.
+full weighted shingle sets: a shingle weighs the less, the more different items
+have it, and one that is new weighs as much as the item's own do on average. A
+document shorter than an item is compared as a whole. Windows that share no
+shingle with an item of their size have similarity 0 and are not fingerprinted.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from skytrack.llm.stored import stored
 from skytrack.llm.words import hash_shingles, hash_words, slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
-ITEMS_AT_ONCE = 20_000  # benchmark items sent to the tasks together
+RADIUS = 18
+GROUP_SHINGLES = 2_000_000  # shingles of the items sent to the tasks together, about
 _LANES = 16
 _SPREAD = np.array([sum(((i >> b) & 1) << (16 * b) for b in range(4)) for i in range(16)], np.uint64)
 MATCHES = "array<struct<item_id: bigint, first_word: bigint, words: int, similarity: double>>"
@@ -51,30 +57,45 @@ def block_values(prints: np.ndarray, radius: int) -> np.ndarray:
                      for i, (low, high) in enumerate(zip(edges[:-1], edges[1:]))], axis=1)
 
 
+class Item(NamedTuple):
+    """An item's different shingles in order, how often it has each, and their weights."""
+
+    ids: list[int]
+    shingles: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+
+    def likeness(self, window: np.ndarray) -> float:
+        """Weighted Jaccard similarity to the shingles of a window."""
+        found, count = np.unique(window, return_counts=True)
+        at = np.minimum(np.searchsorted(self.shingles, found), len(self.shingles) - 1)
+        same = self.shingles[at] == found
+        both = (np.minimum(self.counts[at], count) * self.weights[at])[same].sum()
+        own = (self.counts * self.weights).sum()
+        new = own / self.counts.sum()
+        other = (count * np.where(same, self.weights[at], new)).sum()
+        return float(both / (own + other - both))
+
+
 class BenchmarkIndex:
-    """Shingles and fingerprints of benchmark items, by item size."""
+    """Shingles and fingerprints of benchmark items, by item size.
+
+    ``rows`` have the ids of an item, its shingles, and a weight for each.
+    """
 
-    def __init__(self, ids: list[int], texts: list[str], radius: int = RADIUS,
+    def __init__(self, rows: list[tuple[list[int], np.ndarray, np.ndarray]], radius: int = RADIUS,
                  similarity: float = SIMILARITY):
         self.radius, self.similarity = radius, similarity
-        words = hash_words(pa.array(texts, pa.string()))
-        hashes, _, bounds = hash_shingles(words, SHINGLE)
-        count = np.diff(words.bounds)
         self.items: dict[int, dict] = {}
-        keys, sizes = [], []
-        for i in np.flatnonzero((count >= SHINGLE) & (count - SHINGLE < 0xFFFF)):
-            own = hashes[bounds[i]:bounds[i + 1]]
-            group = self.items.setdefault(len(own), {"ids": [], "shingles": [], "prints": []})
-            group["ids"].append(ids[i])
-            group["shingles"].append(own)
+        keys, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for ids, own, weights in rows:
+            group = self.items.setdefault(len(own), {"items": [], "prints": []})
+            shingles, first, counts = np.unique(own, return_index=True, return_counts=True)
+            group["items"].append(Item(ids, shingles, counts, weights[first]))
             group["prints"].append(simhash_windows(own, np.zeros(1, np.int64), len(own))[0])
-            keys.append(np.unique(own))
-            sizes.append(np.full(len(keys[-1]), len(own)))
-        every = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-        # A shingle that many items share tells little about any of them.
-        self.known, in_items = np.unique(every, return_counts=True)
-        self.weights = 1.0 / in_items
-        pairs = np.unique(np.stack([every, np.concatenate(sizes).astype(np.uint64)]), axis=1) if keys else np.zeros((2, 0), np.uint64)
+            keys.append(shingles)
+            sizes.append(np.full(len(shingles), len(own), np.uint64))
+        pairs = np.unique(np.stack([np.concatenate(keys), np.concatenate(sizes)]), axis=1)
         self.keys, self.sizes = pairs[0], pairs[1].astype(np.int64)
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys & np.uint64((1 << 20) - 1)] = True
@@ -84,18 +105,6 @@ class BenchmarkIndex:
             order = np.argsort(blocks.ravel(), kind="stable")
             group["blocks"], group["owner"] = blocks.ravel()[order], order // (radius + 1)
 
-    def weight(self, shingles: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weights[at], 1.0)
-
-    def compare(self, one: np.ndarray, other: np.ndarray) -> float:
-        """Weighted Jaccard similarity of two bags of shingles."""
-        every, which = np.unique(np.concatenate([one, other]), return_inverse=True)
-        a = np.bincount(which[:len(one)], minlength=len(every))
-        b = np.bincount(which[len(one):], minlength=len(every))
-        weight = self.weight(every)
-        return float((np.minimum(a, b) * weight).sum() / (np.maximum(a, b) * weight).sum())
-
     def search(self, hashes: np.ndarray) -> list[dict]:
         """The best window of each item found in one document's shingles."""
         hits = np.flatnonzero(self.maybe[hashes & np.uint64((1 << 20) - 1)])
@@ -105,20 +114,18 @@ class BenchmarkIndex:
         which = np.repeat(np.arange(len(hits)), high - low)
         size = self.sizes[np.arange(len(which)) - np.repeat(np.cumsum(high - low) - high, high - low)]
         for m in np.unique(size):
-            if m > len(hashes):
-                continue
+            width = min(int(m), len(hashes))
             change = np.zeros(len(hashes) + 1, np.int64)
-            np.add.at(change, np.maximum(hits[which[size == m]] - m + 1, 0), 1)
+            np.add.at(change, np.maximum(hits[which[size == m]] - width + 1, 0), 1)
             np.add.at(change, hits[which[size == m]] + 1, -1)
-            starts = np.flatnonzero(np.cumsum(change)[:len(hashes) - m + 1])
+            starts = np.flatnonzero(np.cumsum(change)[:len(hashes) - width + 1])
             if len(starts):
-                found += self._near(hashes, starts, int(m))
+                found += self._near(hashes, starts, self.items[int(m)], width)
         return sorted(found, key=lambda x: (x["first_word"], x["item_id"]))
 
-    def _near(self, hashes: np.ndarray, starts: np.ndarray, m: int) -> list[dict]:
-        group = self.items[m]
+    def _near(self, hashes: np.ndarray, starts: np.ndarray, group: dict, width: int) -> list[dict]:
         base = int(starts[0])
-        prints = simhash_windows(hashes[base:int(starts[-1]) + m], starts - base, m)
+        prints = simhash_windows(hashes[base:int(starts[-1]) + width], starts - base, width)
         blocks = block_values(prints, self.radius).ravel()
         low = np.searchsorted(group["blocks"], blocks, "left")
         reach = np.searchsorted(group["blocks"], blocks, "right") - low
@@ -130,11 +137,30 @@ class BenchmarkIndex:
         near = apart <= self.radius
         best: dict[int, dict] = {}
         for i, w in zip(item[near].tolist(), starts[window[near]].tolist()):
-            alike = self.compare(hashes[w:w + m], group["shingles"][i])
+            alike = group["items"][i].likeness(hashes[w:w + width])
             if alike >= self.similarity and alike > best.get(i, {"similarity": 0})["similarity"]:
-                best[i] = {"item_id": group["ids"][i], "first_word": w, "words": m + SHINGLE - 1,
-                           "similarity": alike}
-        return list(best.values())
+                best[i] = {"first_word": w, "words": width + SHINGLE - 1, "similarity": alike}
+        return [{"item_id": x, **match} for i, match in best.items() for x in group["items"][i].ids]
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _shingles(text: pa.Array) -> pa.Array:
+    """Shingles of each text, in order; none for a text of fewer than five words."""
+    words = hash_words(text)
+    hashes, _, bounds = hash_shingles(words, SHINGLE)
+    long = np.diff(words.bounds) >= SHINGLE
+    return pa.array([hashes[a:b].view(np.int64) if x else [] for a, b, x in zip(bounds[:-1], bounds[1:], long)], pa.list_(pa.int64()))
+
+
+def weighted_items(benchmark: DataFrame, item_id: str, item_text: str) -> DataFrame:
+    """``ids, shingles``: every different item with its shingles and their weights, in order."""
+    items = stored(benchmark.where(F.col(item_id).isNotNull()).groupBy(_shingles(item_text).alias("hashes"))
+                   .agg(F.collect_list(F.col(item_id).cast("bigint")).alias("ids"))
+                   .where(F.size("hashes").between(1, 0xFFFF)).withColumn("item", F.monotonically_increasing_id()), "items")
+    in_items = items.select(F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("hash").agg((1 / F.count("*")).alias("weight"))
+    rows = items.select("item", F.posexplode("hashes").alias("at", "hash")).join(in_items, "hash")
+    return (rows.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("at", "hash", "weight"))).alias("shingles"))
+            .join(items.select("item", "ids"), "item").select("ids", "shingles"))
 
 
 def benchmark_matches(spark: SparkSession, benchmark: DataFrame, text: Column,
@@ -143,19 +169,19 @@ def benchmark_matches(spark: SparkSession, benchmark: DataFrame, text: Column,
 
     Items of fewer than five words, or of none, cannot be told from ordinary
     prose and never match; nor does a NULL or empty text. Repeated items all
-    match. The items reach the tasks in groups of ``ITEMS_AT_ONCE``, each a
-    broadcast of bounded size.
+    match. The items reach the tasks in groups of about ``GROUP_SHINGLES``, each
+    a broadcast of bounded size.
     """
-    chosen = benchmark.where(F.col(item_id).isNotNull() & F.col(item_text).isNotNull()).select(
-        F.col(item_id).cast("bigint"), item_text)
-    found, ids, texts = [], [], []
-    for row in chosen.toLocalIterator():
-        ids.append(row[0])
-        texts.append(row[1])
-        if len(ids) == ITEMS_AT_ONCE:
-            found.append(_matches_of(spark, BenchmarkIndex(ids, texts), text))
-            ids, texts = [], []
-    found.append(_matches_of(spark, BenchmarkIndex(ids, texts), text))
+    found, group, size = [], [], 0
+    for row in weighted_items(benchmark, item_id, item_text).toLocalIterator():
+        hashes = np.array([x.hash for x in row.shingles], np.int64).view(np.uint64)
+        group.append((row.ids, hashes, np.array([x.weight for x in row.shingles])))
+        size += len(hashes)
+        if size >= GROUP_SHINGLES:
+            found.append(_matches_of(spark, BenchmarkIndex(group), text))
+            group, size = [], 0
+    if group or not found:
+        found.append(_matches_of(spark, BenchmarkIndex(group), text))
     return F.concat(*found)
 
 

@@ -153,6 +153,36 @@ def test_benchmark_passages(spark, docs):
     assert [(r.doc_id, r.m.item_id, r.m.first_word, r.m.words) for r in found] == [(5, 1, 50, 30)]
 
 
+def test_near_copies_of_benchmark_items(spark):
+    """A made-up item listed twice, and another like it: edits and a missing end do not hide a copy."""
+    item, near = prose(60).split(), prose(60).split()
+    near[:30] = item[:30]
+    edited = [*item[:31], "changed", *item[32:]]
+    texts = [" ".join(x) for x in ([*prose(40).split(), *edited, *prose(40).split()], item[:-1], item[1:-1], item[:25])]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item)), (3, " ".join(near)), (1, "few words")], "item_id bigint, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = docs.select("doc_id", F.explode(decontaminate.benchmark_matches(spark, items, F.col("text"))).alias("m")).collect()
+    assert sorted((r.doc_id, r.m.item_id) for r in found) == [(i, j) for i in (0, 1, 2) for j in (1, 2)]
+    none = docs.select(F.size(decontaminate.benchmark_matches(spark, items.limit(0), F.col("text"))).alias("n"))
+    assert none.agg(F.max("n")).first()[0] == 0
+
+
+def test_fingerprints_find_similar_windows():
+    """Of all made-up windows that are similar enough, at least 99 % are found through their fingerprints."""
+    found = similar = 0
+    for _ in range(400):
+        shingles = RANDOM.integers(0, 1 << 63, RANDOM.integers(20, 200)).astype(np.uint64) * np.uint64(2) + np.uint64(RANDOM.integers(2))
+        changed = shingles.copy()
+        size = int(len(shingles) * RANDOM.uniform(0, 0.12))
+        at = RANDOM.integers(0, len(shingles) - size)
+        changed[at:at + size] = RANDOM.integers(0, 1 << 63, size)
+        index = decontaminate.BenchmarkIndex([([1], shingles, np.ones(len(shingles)))])
+        if index.items[len(shingles)]["items"][0].likeness(changed) >= decontaminate.SIMILARITY:
+            similar += 1
+            found += bool(index.search(changed))
+    assert similar > 300 and found >= 0.99 * similar
+
+
 def test_words_end_at_unicode_marks_and_spaces():
     def hashed(text):
         return words.hash_words(pa.array([text])).hashes.tolist()
