@@ -297,3 +297,13 @@ FROM flights
 
 # Compaction keeps every row and column.
 COMPACTED_FLIGHTS_SQL = "SELECT * FROM flights"
+
+DAILY_TRAFFIC_REPORT_SQL = f"""
+WITH r AS (SELECT CAST(make_timestamp(CAST(time AS BIGINT) * 1000000) AS DATE) AS day, {nulled('id')} AS id, {nulled('icao_24bit')} AS icao_24bit,
+                  {nulled('airline_icao')} AS airline_icao, {num('latitude')} AS latitude, {num('longitude')} AS longitude FROM flights WHERE {AIRBORNE}),
+z AS (SELECT *, {zone_of('latitude', 'longitude')} AS zone FROM r WHERE id IS NOT NULL AND day IS NOT NULL)
+SELECT 'day' AS level, day, NULL AS zone, NULL AS airline_icao, count(DISTINCT id) AS flights, count(DISTINCT icao_24bit) AS aircraft FROM z GROUP BY day
+UNION ALL SELECT 'zone', day, zone, NULL, count(DISTINCT id), count(DISTINCT icao_24bit) FROM z GROUP BY day, zone
+UNION ALL SELECT 'airline', day, NULL, airline_icao, count(DISTINCT id), count(DISTINCT icao_24bit) FROM z GROUP BY day, airline_icao
+UNION ALL SELECT 'zone_airline', day, zone, airline_icao, count(DISTINCT id), count(DISTINCT icao_24bit) FROM z GROUP BY day, zone, airline_icao
+"""

@@ -194,3 +194,22 @@ def airline_network_size(spark: SparkSession, folder: str) -> DataFrame:
     return (main.join(airports, "airline_iata", "left")
             .select("airline_iata", "flights", "aircraft", "routes",
                     F.coalesce("airports", F.lit(0).cast("bigint")).alias("airports")))
+
+
+def daily_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct flights and aircraft in the air per day, by zone and airline, with subtotals and the day's total.
+
+    Reports are first reduced to the different combinations of day, zone,
+    airline, flight and aircraft, which the four levels then count.
+    """
+    rows = read_flights(spark, folder).where(is_airborne()).select(
+        F.date_from_unix_date(F.floor(F.col("time") / 86400).cast("int")).alias("day"), null_sentinel("id").alias("id"),
+        null_sentinel("icao_24bit").alias("icao_24bit"), null_sentinel("airline_icao").alias("airline_icao"),
+        read_double("latitude").alias("latitude"), read_double("longitude").alias("longitude")).where("id is not null and day is not null")
+    tagged = tag_zone(rows, F.col("latitude"), F.col("longitude"), read_zones(spark, folder)).drop("latitude", "longitude").distinct()
+    day, zone, airline = (F.col(c) for c in ("day", "zone", "airline_icao"))
+    counted = tagged.groupingSets([[day], [day, zone], [day, airline], [day, zone, airline]], day, zone, airline).agg(
+        F.grouping_id().alias("unused"), F.count_distinct("id").alias("flights"), F.count_distinct("icao_24bit").alias("aircraft"))
+    # A bit is set for each column that a level does not use.
+    level = F.element_at(F.array(*map(F.lit, ("zone_airline", "zone", "airline", "day"))), F.col("unused").cast("int") + 1)
+    return counted.select(level.alias("level"), "day", "zone", "airline_icao", "flights", "aircraft")

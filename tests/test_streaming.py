@@ -1,5 +1,6 @@
 """Ingest, snapshots and live tables on small made-up feeds and on the real message log."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from skytrack.schemas import FLIGHT_FIELDS
 from skytrack.sources.feed import decode_flight_messages, flight_message_status
 from skytrack.sources.topics import Transport, publish, read_topic
 from skytrack.sources.tables import read_flights
-from skytrack.streaming import live
+from skytrack.streaming import enrich, jobs, live
 from skytrack.streaming.ingest import drain_flight_topic
 from support import data_folder
 
@@ -180,3 +181,32 @@ def test_number_with_a_line_break_is_not_a_number(spark):
     from skytrack.functions.cleaning import read_double
     row = spark.createDataFrame([("12\n", "12")], "a string, b string").select(read_double("a"), read_double("b")).first()
     assert tuple(row) == (None, 12.0)
+
+
+def test_ingest_by_arrival_lands_in_the_hour_of_processing(spark):
+    folder = data_folder("odd")
+    begin = dt.datetime.now(dt.timezone.utc)
+    table = jobs.ingest_flight_by_arrival(spark, folder)
+    end = dt.datetime.now(dt.timezone.utc)
+    by_time = jobs.ingest_flight_stream(spark, folder).select(*FLIGHT_FIELDS)
+    rows = table.select(*FLIGHT_FIELDS)
+    assert rows.exceptAll(by_time).isEmpty() and by_time.exceptAll(rows).isEmpty()
+    hours = {dt.datetime(*r, tzinfo=dt.timezone.utc) for r in table.select("year", "month", "day", "hour").distinct().collect()}
+    assert hours and all(begin.replace(minute=0, second=0, microsecond=0) <= h <= end for h in hours)
+
+
+def test_enrichment_goes_on_after_a_restart(spark, scratch):
+    """Messages of two made-up sends; the stream is stopped in between."""
+    lookups = (spark.createDataFrame([("AAA", "Alpha")], "icao string, name string"),
+               spark.createDataFrame([("XXX", True, 1.0, 1.0, "z", 1)], "iata string, known boolean, latitude double, longitude double, continent string, rows int"),
+               spark.createDataFrame([("z", None, 9.0, 0.0, 0.0, 9.0, 0)],
+                                     "zone string, subzone string, tl_y double, tl_x double, br_y double, br_x double, zone_ord int"))
+    value = '{"data": {"id": "%s", "latitude": 1, "longitude": 1, "airline_icao": "AAA", "origin_airport_iata": "XXX"}}'
+    for i in range(2):
+        spark.createDataFrame([(0, i, (value % i).encode()), (1, i, b"{bad")], "kafka_partition int, kafka_offset bigint, value binary"
+                              ).write.mode("append").parquet(f"{scratch}/log")
+        stream = spark.readStream.schema("kafka_partition int, kafka_offset bigint, value binary").parquet(f"{scratch}/log")
+        enrich.start_enrichment(stream, *lookups, f"{scratch}/out", f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/out").orderBy("kafka_partition", "kafka_offset").collect()
+    assert [(r.id, r.airline_name, r.zone, r.origin_continent, r.distance) for r in rows] == [
+        ("0", "Alpha", "z", "z", None), ("1", "Alpha", "z", "z", None), (None,) * 5, (None,) * 5]
