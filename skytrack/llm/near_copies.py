@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrack.llm.stored import stored
+from skytrack.llm.stored import Steps
 from skytrack.llm.words import hash_shingles, hash_words, mix, slices
 from skytrack.operators.graph import connected_components
 
@@ -246,28 +246,30 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     out without ``with_links``. A document without words is a class of its own.
     Keys are integers; rows that repeat a key and text count once.
     """
+    steps = Steps(docs.sparkSession)
     bands, rows = choose_bands(similarity, recall)
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
-    signed = stored(texts.select("id", F.octet_length("text").cast("bigint").alias("size"),
+    signed = steps.store(texts.select("id", F.octet_length("text").cast("bigint").alias("size"),
                                  signature(F.col("text"), bands, rows).alias("s"))
                     .select("id", "size", "s.*"), "signatures")
-    different = stored(signed.where(F.col("content").isNotNull()).groupBy("content")
+    different = steps.store(signed.where(F.col("content").isNotNull()).groupBy("content")
                        .agg(F.min(F.struct("id", "size", "bands")).alias("first"), F.count("*").alias("copies"))
                        .select("content", "copies", "first.*"), "texts")
-    members = stored(shared_buckets(different), "members")
-    pairs = stored(candidate_pairs(members), "pairs")
+    members = steps.store(shared_buckets(different), "members")
+    pairs = steps.store(candidate_pairs(members), "pairs")
     # Stored, its size is known, and Spark can choose the join by it.
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
-    words = stored(texts.join(wanted, "id").dropDuplicates(["id"]), "compared")
-    links = stored(pairs.join(words.select(F.col("id").alias("a"), F.col("text").alias("one")), "a")
+    wanted = steps.store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    words = steps.store(texts.join(wanted, "id").dropDuplicates(["id"]), "compared")
+    links = steps.store(pairs.join(words.select(F.col("id").alias("a"), F.col("text").alias("one")), "a")
                    .join(words.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
                    .select("a", "b", jaccard(F.col("one"), F.col("other")).alias("similarity"))
                    .where(F.col("similarity") >= similarity).select("a", "b"), "links")
     found = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(),
                                  links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    classes = stored(different.select("id", "size").join(found.withColumnRenamed("node", "id"), "id", "left")
+    classes = steps.store(different.select("id", "size").join(found.withColumnRenamed("node", "id"), "id", "left")
                      .select("id", "size", F.coalesce("component", "id").alias("class")), "classes")
-    more = stored(links_between_classes(members, classes, words, similarity), "links-between-classes")
+    more = steps.store(links_between_classes(members, classes, words, similarity), "links-between-classes")
+    steps.drop("members", "pairs", "compared-ids")
     joined = connected_components(more.select(F.explode(F.array("class_a", "class_b")).alias("node")).distinct(),
                                   more.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")))
     whole = (classes.join(joined.withColumnRenamed("node", "class"), "class", "left")
@@ -277,6 +279,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
         named = named.join(count_links(whole, words, similarity), "id", "left")
     else:
         named = named.withColumn("links", F.lit(0))
+        steps.drop("compared")
     named = named.select("content", F.col("id").alias("text_id"), F.col("class").alias("class_id"),
                          (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     found = signed.select("id", "content").join(named, "content", "left").select(

@@ -15,6 +15,7 @@ as wording.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -139,20 +140,45 @@ def top_k_from(sums: DataFrame, k: int) -> float:
     return float("-inf")
 
 
-def resample(docs: DataFrame, labels: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text",
-             least: float = LEAST_LOG_WEIGHT, seed: int = 1) -> DataFrame:
-    """``row, log_weight, kept`` of every document: its columns ``keep``, and whether it is drawn.
+class Draw(NamedTuple):
+    """``scored`` has ``row, log_weight, noise`` of every document; those are drawn whose sum reaches ``edge``."""
+
+    scored: DataFrame
+    edge: float
+    log_weight: Callable[[Column], Column]
+
 
-    Each text is scored once. Rows that repeat key and text are judged alike; an
-    empty or NULL text has weight 0 and is drawn like any other.
+def draw(docs: DataFrame, labels: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text",
+         least: float = LEAST_LOG_WEIGHT, seed: int = 1) -> Draw:
+    """Draw documents by their weight; ``row`` has their columns ``keep``.
+
+    Rows that repeat key and text are judged alike; an empty or NULL text has
+    weight 0 and is drawn like any other.
     """
     weight = learn_quality(docs.sparkSession, docs, labels, key, text)
     scored = stored(docs.select(F.struct(*keep).alias("row"), weight(F.col(text)).alias("log_weight"),
                                 gumbel(F.col(key), seed).alias("noise")), "scored")
-    drawn = F.col("log_weight") + F.col("noise")
     k = scored.where(F.col("log_weight") >= least).count()
-    edge = top_k_from(scored.select(drawn.alias("sum")), k) if k else float("inf")
-    return scored.select("row", "log_weight", (drawn >= edge).alias("kept"))
+    edge = top_k_from(scored.select((F.col("log_weight") + F.col("noise")).alias("sum")), k) if k else float("inf")
+    return Draw(scored, edge, weight)
+
+
+def resample(docs: DataFrame, labels: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text",
+             least: float = LEAST_LOG_WEIGHT, seed: int = 1) -> DataFrame:
+    """``row, log_weight, kept`` of every document; see ``draw``."""
+    drawn = draw(docs, labels, keep, key, text, least, seed)
+    return drawn.scored.select("row", "log_weight", (F.col("log_weight") + F.col("noise") >= drawn.edge).alias("kept"))
+
+
+def drawn_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                    least: float = LEAST_LOG_WEIGHT, seed: int = 1) -> DataFrame:
+    """The documents that are drawn, with all their columns.
+
+    Texts are scored again as they are written, which is cheaper than to store
+    or shuffle them all once more.
+    """
+    drawn = draw(docs, labels, [key], key, text, least, seed)
+    return docs.where(drawn.log_weight(F.col(text)) + gumbel(F.col(key), seed) >= drawn.edge)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
