@@ -210,3 +210,13 @@ def test_enrichment_goes_on_after_a_restart(spark, scratch):
     rows = spark.read.parquet(f"{scratch}/out").orderBy("kafka_partition", "kafka_offset").collect()
     assert [(r.id, r.airline_name, r.zone, r.origin_continent, r.distance) for r in rows] == [
         ("0", "Alpha", "z", "z", None), ("1", "Alpha", "z", "z", None), (None,) * 5, (None,) * 5]
+
+
+def test_offsets_go_on_over_publishes(spark, scratch):
+    """Made-up messages, published three times to one log."""
+    log = Transport.log(f"{scratch}/log")
+    for _ in range(3):
+        publish(spark.range(10).repartition(2).select(F.lit("flights").alias("topic"), F.lit(b"{}").alias("value")), log)
+    rows = read_topic(spark, log, "flights")
+    assert rows.select("kafka_partition", "kafka_offset").distinct().count() == rows.count() == 30
+    assert rows.agg(F.min("kafka_offset")).first()[0] == 0
