@@ -4,12 +4,11 @@ Feed rule: a point takes the zone of the holding box with the lowest
 ``zone_ord`` (ties: smallest zone name); edges are inclusive, a NULL corner or
 coordinate holds nothing and longitudes never wrap.
 
-The box table is a lookup that does not grow with the traffic. When its
-distinct boxes fit under ``MAX_INLINE_BOXES`` (checked with a count), the sorted
-box list is bound into the plan once as a scalar subquery and every row scans
-it in place: no join and no shuffle, one row out per row in. Above the bound
-the boxes are cut into grid cells and joined on the cell of each distinct
-point, which scales with both sides.
+Boxes are cut into the cells of a coarse grid, and one row per cell lists the
+boxes that reach into it in match order. A point meets at most the one row of
+its own cell, so rows are never multiplied and each is tested against the few
+boxes near it. The join is an equality on the cell: Spark sends the cell table
+to every task while it is small and shuffles beyond that.
 """
 
 from __future__ import annotations
@@ -20,8 +19,9 @@ from pyspark.sql import functions as F
 from skytrack.functions.geo import box_holds
 from skytrack.schemas import ZONE_CORNERS
 
-MAX_INLINE_BOXES = 256
-GRID_DEGREES = 5.0
+CELL_DEGREES = 10
+# Coordinates beyond this count as on it when cells are chosen; boxes keep their true corners.
+FARTHEST_DEGREES = 180
 
 
 def feed_boxes(zones: DataFrame) -> DataFrame:
@@ -41,58 +41,41 @@ def as_written_boxes(zones: DataFrame) -> DataFrame:
     return best.select("zone_ord", "zone", *[F.col(f"b.{c}").alias(c) for c in ZONE_CORNERS])
 
 
-def _inline_tag(df: DataFrame, lat: Column, lon: Column, boxes: DataFrame, out: str) -> DataFrame:
-    box_list = boxes.agg(F.array_sort(F.collect_list(
-        F.struct("zone_ord", "zone", *ZONE_CORNERS))).alias("boxes")).scalar()
-    tmp = f"__{out}_boxes"
-    holding = F.filter(F.col(tmp), lambda b: box_holds(lat, lon, b["tl_y"], b["tl_x"],
-                                                        b["br_y"], b["br_x"]))
-    return (df.withColumn(tmp, box_list)
-            .withColumn(out, F.get(holding, 0)["zone"])
-            .drop(tmp))
-
-
-def _grid_tag(df: DataFrame, lat: Column, lon: Column, boxes: DataFrame, out: str) -> DataFrame:
-    g = GRID_DEGREES
-    cells = (boxes.where(F.col("tl_y").isNotNull() & F.col("tl_x").isNotNull()
-                         & F.col("br_y").isNotNull() & F.col("br_x").isNotNull()
-                         & (F.col("br_y") <= F.col("tl_y")) & (F.col("tl_x") <= F.col("br_x")))
-             .withColumn("cy", F.explode(F.sequence(F.floor(F.col("br_y") / g),
-                                                    F.floor(F.col("tl_y") / g))))
-             .withColumn("cx", F.explode(F.sequence(F.floor(F.col("tl_x") / g),
-                                                    F.floor(F.col("br_x") / g)))))
-    plat, plon = f"__{out}_lat", f"__{out}_lon"
-    points = (df.select(lat.alias(plat), lon.alias(plon))
-              .where(F.col(plat).isNotNull() & F.col(plon).isNotNull()).distinct()
-              .withColumn("cy", F.floor(F.col(plat) / g))
-              .withColumn("cx", F.floor(F.col(plon) / g)))
-    hits = (points.join(cells, ["cy", "cx"])
-            .where(box_holds(F.col(plat), F.col(plon), *[F.col(c) for c in ZONE_CORNERS]))
-            .groupBy(plat, plon)
-            .agg(F.min(F.struct("zone_ord", "zone"))["zone"].alias(out)))
-    keyed = df.withColumn(plat, lat).withColumn(plon, lon)
-    return keyed.join(hits, [plat, plon], "left").drop(plat, plon)
-
-
-def tag_points(df: DataFrame, lat: Column, lon: Column, boxes: DataFrame,
-               out: str = "zone", zones: DataFrame | None = None) -> DataFrame:
-    """Add column ``out``: the zone of the first box (in ``zone_ord``, zone order) holding (lat, lon).
-
-    The box list is inlined when it is proven small: the raw ``zones`` row
-    count (a footer-only count, an upper bound of the distinct boxes) or else
-    the distinct box count must be within ``MAX_INLINE_BOXES``.
+def grid_cell(coordinate: Column) -> Column:
+    """Number of the grid row or column of a coordinate, NULL for NULL.
+
+    It never falls while the coordinate grows, so a point inside a box has a
+    cell between those of the box's corners, however far out they are.
     """
-    small = ((zones is not None and zones.count() <= MAX_INLINE_BOXES)
-             or boxes.count() <= MAX_INLINE_BOXES)
-    if small:
-        return _inline_tag(df, lat, lon, boxes, out)
-    return _grid_tag(df, lat, lon, boxes, out)
+    far = FARTHEST_DEGREES
+    near = F.when(coordinate > far, far).when(coordinate < -far, -far).otherwise(coordinate)
+    return F.floor(near / CELL_DEGREES).cast("int")
+
+
+def box_cells(boxes: DataFrame) -> DataFrame:
+    """One row (cell_y, cell_x, boxes) per grid cell that a box reaches into, boxes in match order."""
+    whole = boxes.where((F.col("br_y") <= F.col("tl_y")) & (F.col("tl_x") <= F.col("br_x")))
+    rows = F.sequence(grid_cell(F.col("br_y")), grid_cell(F.col("tl_y")))
+    columns = F.sequence(grid_cell(F.col("tl_x")), grid_cell(F.col("br_x")))
+    return (whole.withColumn("cell_y", F.explode(rows)).withColumn("cell_x", F.explode(columns))
+            .groupBy("cell_y", "cell_x")
+            .agg(F.array_sort(F.collect_list(F.struct("zone_ord", "zone", *ZONE_CORNERS))).alias("boxes")))
+
+
+def tag_points(df: DataFrame, lat: Column, lon: Column, boxes: DataFrame, out: str = "zone") -> DataFrame:
+    """Add column ``out``: the zone of the first box (in ``zone_ord``, zone order) holding (lat, lon)."""
+    cell_y, cell_x, near = (f"__{out}_{c}" for c in ("cell_y", "cell_x", "boxes"))
+    keyed = df.withColumns({cell_y: grid_cell(lat), cell_x: grid_cell(lon)})
+    cells = box_cells(boxes).toDF(cell_y, cell_x, near)
+    holding = F.filter(F.col(near), lambda b: box_holds(lat, lon, *[b[c] for c in ZONE_CORNERS]))
+    return (keyed.join(cells, [cell_y, cell_x], "left")
+            .select(*[F.col(f"`{c}`") for c in df.columns if c != out], F.get(holding, 0)["zone"].alias(out)))
 
 
 def tag_zone(df: DataFrame, lat: Column, lon: Column, zones: DataFrame,
              out: str = "zone") -> DataFrame:
     """Feed rule tagging of latitude/longitude doubles."""
-    return tag_points(df, lat, lon, feed_boxes(zones), out, zones)
+    return tag_points(df, lat, lon, feed_boxes(zones), out)
 
 
 def tag_zone_as_written(df: DataFrame, lat: Column, lon: Column, zones: DataFrame,
@@ -102,4 +85,4 @@ def tag_zone_as_written(df: DataFrame, lat: Column, lon: Column, zones: DataFram
     It tested latitude against the x (longitude) bounds and longitude against
     the y bounds, which is the feed rule applied to the swapped point.
     """
-    return tag_points(df, lon, lat, as_written_boxes(zones), out, zones)
+    return tag_points(df, lon, lat, as_written_boxes(zones), out)

@@ -1,10 +1,13 @@
 """Column functions: sentinels, number reading, great-circle distance, zone boxes."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from skytrack.functions.cleaning import null_sentinel, read_double, read_int, reads_as_zero
 from skytrack.functions.geo import haversine_km, route_km
+from skytrack.functions.sql import register_sql_functions
 from skytrack.operators import zones as zone_ops
 
 
@@ -68,10 +71,7 @@ POINTS = [((72.0, -15.0), "europe"), ((50.0, 15.0), "europe"), ((36.0, 10.0), "e
           ((50.0, 170.0), "asia")]
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_zone_tagging_first_box_wins(spark, monkeypatch, inline):
-    if not inline:
-        monkeypatch.setattr(zone_ops, "MAX_INLINE_BOXES", 0)
+def test_zone_tagging_first_box_wins(spark):
     pts = spark.createDataFrame([(i, p[0], p[1]) for i, (p, _) in enumerate(POINTS)],
                                 "i int, lat double, lon double")
     tagged = zone_ops.tag_zone(pts, F.col("lat"), F.col("lon"), _zones(spark))
@@ -80,6 +80,30 @@ def test_zone_tagging_first_box_wins(spark, monkeypatch, inline):
     assert got == {i: z for i, (_, z) in enumerate(POINTS)}
 
 
+@pytest.mark.parametrize("more", [0, 300])
+def test_zone_tagging_equals_testing_every_box(spark, more):
+    # Made-up boxes: a few wide ones, one without end, and many small ones.
+    rng = random.Random(7)
+    boxes = [(900, "everywhere", None, 1e12, -1e12, -1e12, 1e12), (5, "north", None, 90.0, -180.0, 60.0, 180.0),
+             (6, "upside down", None, -50.0, 0.0, 50.0, 10.0), (7, "line", None, 20.0, 30.0, 20.0, 60.0)]
+    for i in range(more):
+        y, x = rng.uniform(-90, 80), rng.uniform(-180, 170)
+        boxes.append((10 + i % 100, f"z{i}", None, y + rng.uniform(0, 25), x, y, x + rng.uniform(0, 40)))
+    points = [(rng.uniform(-95, 95), rng.uniform(-200, 200)) for _ in range(500)]
+    points += [(20.0, 30.0), (20.0, 60.0), (90.0, 180.0), (-90.0, -180.0), (1e9, -1e9), (0.0, 180.0), (2e12, 0.0)]
+    want = {}
+    for i, (lat, lon) in enumerate(points):
+        held = [b[:2] for b in boxes if b[5] <= lat <= b[3] and b[4] <= lon <= b[6]]
+        want[i] = min(held)[1] if held else None
+    zones = spark.createDataFrame(boxes, _zones(spark).schema)
+    pts = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "i int, lat double, lon double")
+    tagged = zone_ops.tag_zone(pts, F.col("lat"), F.col("lon"), zones)
+    assert {r["i"]: r["zone"] for r in tagged.collect()} == want
+    register_sql_functions(spark, zones)
+    pts.createOrReplaceTempView("made_up_points")
+    assert {r["i"]: r["z"] for r in spark.sql("SELECT i, zone_of(lat, lon) AS z FROM made_up_points").collect()} == want
+
+
 def test_as_written_tagging_swaps_axes_and_keeps_last_box(spark):
     # As written, latitude is tested against x bounds and longitude against y bounds,
     # and each zone keeps only its last box.
@@ -91,7 +115,6 @@ def test_as_written_tagging_swaps_axes_and_keeps_last_box(spark):
 
 
 def test_sql_functions(spark):
-    from skytrack.functions.sql import register_sql_functions
     register_sql_functions(spark, _zones(spark))
     pts = spark.createDataFrame([(i, p[0], p[1]) for i, (p, _) in enumerate(POINTS)],
                                 "i int, lat double, lon double")
