@@ -146,15 +146,20 @@ def latest_report(flights: DataFrame, airports: DataFrame, zones: DataFrame,
 
 
 def _airport_roles_as_written(airports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every airports row with both coordinates, renamed per role (no dedupe)."""
-    points = airport_points(airports).where(F.col("iata").isNotNull() & F.col("latitude").isNotNull()
-                                            & F.col("longitude").isNotNull())
+    """Every position of every code with the number of airports rows giving it, renamed per role."""
+    points = (airport_points(airports).where(F.col("iata").isNotNull() & F.col("latitude").isNotNull()
+                                             & F.col("longitude").isNotNull())
+              .groupBy("iata", "latitude", "longitude").agg(F.count(F.lit(1)).alias("rows")))
     return tuple(points.select(*[F.col(c).alias(f"{role}_{c}") for c in points.columns])
                  for role in ("origin", "destination"))
 
 
 def _route_rows_as_written(observations: DataFrame, airports: DataFrame) -> DataFrame:
-    """Observations joined to every origin and destination airports row with coordinates."""
+    """Observations joined to every position of their origin and destination.
+
+    The notebook joined every airports row; repeats of a position cannot change
+    which row comes first, so each position is joined once.
+    """
     origin, destination = _airport_roles_as_written(airports)
     joined = (observations.join(origin, F.col("origin_airport_iata") == F.col("origin_iata"))
               .join(destination, F.col("destination_airport_iata") == F.col("destination_iata")))
@@ -221,8 +226,9 @@ def mean_distance_as_written(flights: DataFrame, airports: DataFrame,
                  .join(destination, F.col("destination_airport_iata") == F.col("destination_iata"))
                  .withColumn("distance", route_km("origin_latitude", "origin_longitude",
                                                   "destination_latitude", "destination_longitude"))
+                 .withColumn("pairs", F.col("origin_rows") * F.col("destination_rows"))
                  .groupBy("origin_airport_iata", "destination_airport_iata")
-                 .agg(F.count(F.lit(1)).alias("r_n"), F.sum("distance").alias("r_sum")))
+                 .agg(F.sum("pairs").alias("r_n"), F.sum(F.col("distance") * F.col("pairs")).alias("r_sum")))
     per_flight_routes = (obs.join(pair_dist, ["origin_airport_iata", "destination_airport_iata"])
                          .groupBy("id").agg(F.sum(F.col("n_obs") * F.col("r_n")).alias("N"),
                                             F.sum(F.col("n_obs") * F.col("r_sum")).alias("S")))

@@ -62,6 +62,15 @@ def test_mean_distance_of_a_busy_flight_id(spark, scratch):
     assert [r["avg_distance_km"] for r in found] == [_km(0, -20)]
 
 
+def test_repeated_airports_do_not_multiply_reports(spark, scratch):
+    rows = [_flight(f"F{i}", 100 + i, "1", dest="DDD") for i in range(50)]
+    folder = _folder(spark, scratch, rows, [AIRPORTS[0], AIRPORTS[3]] * 3000)
+    # With 3,000 rows per airport, pairs of rows would be 450 million.
+    for question, flight in ((questions.q3_longest_route_as_written, "F0"),
+                             (questions.q4_latest_report_as_written, "F49")):
+        assert [(r["id"], r["distance"]) for r in question(spark, folder).collect()] == [(flight, _km(0, -20))]
+
+
 def test_null_model_wins_only_as_written(spark, scratch):
     rows = [_flight(f"N{i}", 100, "0", model="N/A") for i in range(3)]
     rows += [_flight("M1", 100, "0", model="ZZ9"), _flight("M2", 100, "0", model="ZZ9")]
