@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrack.schemas import AIRLINE_FIELDS, AIRPORT_FIELDS, FLIGHT_FIELDS, ZONE_CORNERS, ZONE_FIELDS
+from skytrack.session import scratch_path
 from skytrack.sources import feed
-from skytrack.sources.tables import read_flights, read_table
+from skytrack.sources.tables import read_flights, read_table, replace_table
 from skytrack.sources.topics import Transport, publish, read_topic
 
 
@@ -209,34 +210,41 @@ def zone_snapshot(messages: DataFrame) -> DataFrame:
                            "fetched_at")
 
 
-def snapshot_airlines(spark: SparkSession, folder: str) -> DataFrame:
-    """Airlines table as the newest complete send of the airlines topic."""
-    return airline_snapshot(_messages(spark, folder))
-
-
-def snapshot_airports(spark: SparkSession, folder: str) -> DataFrame:
-    """Airports table as the newest complete send of the airports topic."""
-    return airport_snapshot(_messages(spark, folder))
-
-
-def snapshot_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Zones table as the newest send of the zones topic, in feed box order."""
-    return zone_snapshot(_messages(spark, folder))
-
-
 SNAPSHOTS = {"airlines": airline_snapshot, "airports": airport_snapshot, "zones": zone_snapshot}
 
 
 def take_snapshot(spark: SparkSession, transport: Transport, topic: str, table_path: str) -> bool:
     """Replace a lookup table by the newest send of its topic.
 
-    A bounded read of the topic is decoded and written over the table; when
-    the topic holds no usable message the existing table is left as it is.
-    Returns whether the table was replaced.
+    A bounded read of the topic is decoded, written whole and then put in the
+    table's place; when the topic holds no usable message or the write fails,
+    the existing table is left as it is. Returns whether the table was replaced.
     """
     snapshot = SNAPSHOTS[topic](read_topic(spark, transport, topic))
     if snapshot.isEmpty():
         return False
-    snapshot.write.mode("overwrite").parquet(table_path)
+    replace_table(snapshot, table_path)
     return True
 
+
+def _taken_lookup(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """Take the snapshot of a lookup topic into a table of this run and read it; no rows without a usable message."""
+    table = f"{scratch_path(spark, 'lookup')}/{topic}.parquet"
+    if take_snapshot(spark, feed_log(folder), topic, table):
+        return spark.read.parquet(table)
+    return SNAPSHOTS[topic](_messages(spark, folder))
+
+
+def snapshot_airlines(spark: SparkSession, folder: str) -> DataFrame:
+    """The airlines table as written from the newest complete send."""
+    return _taken_lookup(spark, folder, "airlines")
+
+
+def snapshot_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The airports table as written from the newest complete send."""
+    return _taken_lookup(spark, folder, "airports")
+
+
+def snapshot_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The zones table, in feed box order, as written from the newest send."""
+    return _taken_lookup(spark, folder, "zones")

@@ -5,8 +5,8 @@ files a reader may be listing: it writes a complete new copy and then moves
 the pointers. For a catalog table each partition is switched with
 ``ALTER TABLE ... PARTITION ... SET LOCATION`` (a reader sees a partition's old
 or new files, never a mix); for a path the caller switches to the returned
-location. A failed
-rewrite leaves the old files untouched.
+location. A failed rewrite leaves the old files untouched, and a partition that
+gained files during the rewrite keeps its own until the next run.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from skytrack.sources.tables import read_flights
 from skytrack.streaming.live import merge_latest, read_state, write_state
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Folder name that Spark gives to a NULL partition value.
+MISSING_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _table_bytes(spark: SparkSession, path: str) -> int:
@@ -47,7 +49,8 @@ def compacted(df: DataFrame, bytes_per_row: float, target_bytes: int = TARGET_FI
     slots = counts.select(*[F.col(c).alias(f"__p_{c}") for c in partition_columns], F.greatest(
         F.lit(1), F.ceil(F.col("__rows") * per_row / target_bytes)).cast("int").alias("__slots"))
     on = [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in partition_columns]
-    keyed = df.join(slots, on).drop(*[f"__p_{c}" for c in partition_columns])
+    # One row per partition of the table: bounded by its folders, not by its rows.
+    keyed = df.join(F.broadcast(slots), on).drop(*[f"__p_{c}" for c in partition_columns])
     slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__slots"))
     return (keyed.withColumn("__slot", slot)
             .repartition(*[F.col(c) for c in partition_columns], F.col("__slot"))
@@ -62,6 +65,7 @@ def compact_table(spark: SparkSession, source_path: str, target_path: str,
     table (``table_name``) is pointed at it. Returns the new table.
     """
     df = spark.read.parquet(source_path)
+    files = set(df.inputFiles())
     rows = df.count()
     per_row = _table_bytes(spark, source_path) / rows if rows else 1.0
     (compacted(df, per_row, target_bytes).write.mode("errorifexists")
@@ -70,24 +74,57 @@ def compact_table(spark: SparkSession, source_path: str, target_path: str,
     if new.count() != rows:
         raise RuntimeError(f"compaction of {source_path} lost rows; table left unchanged")
     if table_name:
-        switch_partitions(spark, table_name, target_path)
+        switch_partitions(spark, table_name, source_path, files, target_path)
     return new
 
 
-def switch_partitions(spark: SparkSession, table_name: str, new_root: str) -> None:
-    """Point every partition of a catalog table at its folder under ``new_root``.
+def _files_by_partition(files: set[str]) -> dict[str, set[str]]:
+    """File names by partition folder, such as ``year=2026/month=3/day=2/hour=1``."""
+    found: dict[str, set[str]] = {}
+    for name in files:
+        parts = name.split("/")[-len(PARTITION_COLUMNS) - 1:]
+        found.setdefault("/".join(parts[:-1]), set()).add(parts[-1])
+    return found
 
-    Each ``ALTER TABLE ... PARTITION ... SET LOCATION`` is one metastore
-    update, so a reader sees a partition's old files or its new ones, never a
-    mix; the table root moves last.
+
+def _partition_spec(partition: str) -> str:
+    """SQL form of a partition folder; the folder of missing values is NULL."""
+    values = (part.split("=", 1) for part in partition.split("/"))
+    return ", ".join(f"{k}={'NULL' if v == MISSING_PARTITION_VALUE else v}" for k, v in values)
+
+
+def switch_partitions(spark: SparkSession, table_name: str, source_path: str, files: set[str],
+                      new_root: str) -> list[str]:
+    """Point the partitions of a catalog table at their rewritten folders under ``new_root``.
+
+    ``files`` are the source files that were rewritten. A partition whose
+    folder holds any other set of files by now has gained rows since; it is
+    left where it is. The folders are listed again after the switch, and a
+    partition that gained a file in between is pointed back. The table's own
+    location stays, so a running ingest goes on adding partitions there; it
+    writes to the current hour only, and later runs find its files. Each switch
+    is one metastore update: a reader sees a partition's old files or its new
+    ones, never a mix. Returns the partitions that were switched.
     """
-    for row in spark.sql(f"SHOW PARTITIONS {table_name}").collect():
-        relative = row[0]
-        spec = ", ".join(f"{k}={v}" for k, v in (part.split("=", 1) for part in relative.split("/")))
-        spark.sql(f"ALTER TABLE {table_name} PARTITION ({spec}) "
-                  f"SET LOCATION '{new_root.rstrip('/')}/{relative}'")
-    spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{new_root}'")
+    rewritten = _files_by_partition(files)
+
+    def unchanged() -> set[str]:
+        now = _files_by_partition(set(spark.read.parquet(source_path).inputFiles()))
+        return {partition for partition, names in rewritten.items() if now.get(partition) == names}
+
+    def point(partition: str, root: str) -> None:
+        spark.sql(f"ALTER TABLE {table_name} PARTITION ({_partition_spec(partition)}) "
+                  f"SET LOCATION '{root.rstrip('/')}/{partition}'")
+
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table_name}").collect()}
+    switched = sorted(unchanged() & known)
+    for partition in switched:
+        point(partition, new_root)
+    late = set(switched) - unchanged()
+    for partition in late:
+        point(partition, source_path)
     spark.catalog.refreshTable(table_name)
+    return [partition for partition in switched if partition not in late]
 
 
 def compact_flight_files(spark: SparkSession, folder: str,

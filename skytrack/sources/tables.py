@@ -9,6 +9,7 @@ push predicates into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,34 @@ def read_zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "zones")
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Put ``df`` in the place of the Parquet table at ``path``, if there is one.
+
+    The rows are first written whole to a folder beside it, so a write that
+    fails leaves the old table as it was. Two renames then switch the folders,
+    and the first is taken back if the second fails. The old table stays beside
+    the new one as ``<path>.before-<id>``; removing it is left to its owner.
+    """
+    path, attempt = path.rstrip("/"), uuid.uuid4().hex[:12]
+    df.write.mode("errorifexists").parquet(f"{path}.new-{attempt}")
+    spark = df.sparkSession
+    at, new, old = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
+                    for p in (path, f"{path}.new-{attempt}", f"{path}.before-{attempt}"))
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    had_table = fs.exists(at)
+    if had_table and not fs.rename(at, old):
+        raise OSError(f"cannot move the table at {path}; it was left as it is")
+    moved = False
+    try:
+        moved = fs.rename(new, at)
+    finally:
+        if had_table and not moved:
+            fs.rename(old, at)
+    if not moved:
+        raise OSError(f"cannot move the new table to {path}; the old one was put back")
+    spark.catalog.refreshByPath(path)
+
+
 def _hour_key_at_least(bound: dt.datetime) -> Column:
     """(year, month, day, hour) >= bound, as comparisons on partition columns only."""
     y, m, d, h = bound.year, bound.month, bound.day, bound.hour

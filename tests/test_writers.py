@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skytrack.plans import feed_jobs, landed, maintenance
 from skytrack.schemas import FLIGHT_FIELDS, PARTITION_COLUMNS
-from skytrack.sources.tables import read_flights
+from skytrack.sources.tables import read_flights, replace_table
 from skytrack.sources.topics import Transport, read_topic
 from support import data_folder
 
@@ -62,6 +63,46 @@ def test_compaction_swaps_a_catalog_table(spark, scratch):
     spark.sql("DROP TABLE landed_flights")
 
 
+def test_compaction_beside_an_ingest_keeps_every_row(spark, scratch, monkeypatch):
+    # Made-up landed rows in three partitions, one of them without an hour.
+    rows = [("a", 2026, 3, 2, 1), ("b", 2026, 3, 2, 1), ("c", 2026, 3, 2, 2), ("d", 2026, 3, 2, None)]
+    schema = "id string, year int, month int, day int, hour int"
+    src = f"{scratch}/landed"
+
+    def land(values):
+        (spark.createDataFrame(values, schema).repartition(len(values)).write.mode("append")
+         .partitionBy(*PARTITION_COLUMNS).parquet(src))
+
+    land(rows)
+    spark.sql(f"CREATE TABLE busy_flights ({schema}) USING parquet "
+              f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{src}'")
+    spark.sql("ALTER TABLE busy_flights RECOVER PARTITIONS")
+    switch = maintenance.switch_partitions
+    switched = []
+
+    def switch_after_a_landing(*args):
+        land([("late", 2026, 3, 2, 2)])
+        switched.extend(switch(*args))
+
+    monkeypatch.setattr(maintenance, "switch_partitions", switch_after_a_landing)
+    maintenance.compact_table(spark, src, f"{scratch}/compacted", table_name="busy_flights")
+    assert sorted(r["id"] for r in spark.table("busy_flights").collect()) == ["a", "b", "c", "d", "late"]
+    assert switched == ["year=2026/month=3/day=2/hour=1", "year=2026/month=3/day=2/hour=__HIVE_DEFAULT_PARTITION__"]
+    spark.sql("DROP TABLE busy_flights")
+
+
+def test_failed_replacement_leaves_the_old_table(spark, scratch):
+    table = f"{scratch}/lookup.parquet"
+    replace_table(spark.range(3), table)
+    broken = spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(broken, table)
+    assert spark.read.parquet(table).count() == 3
+    # A table may be replaced by rows read from itself.
+    replace_table(spark.read.parquet(table).where("id > 0"), table)
+    assert spark.read.parquet(table).count() == 2
+
+
 def test_replay_through_the_topic_log(spark, scratch):
     folder = data_folder("sf0.001")
     log = Transport.log(f"{scratch}/log")
