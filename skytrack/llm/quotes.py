@@ -71,11 +71,16 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     and time, every reply comes after its parent. ``turn`` is the chat form of a
     message: its role on one line, then its own text. A message that quotes
     nothing known starts a conversation; a NULL text is empty. Repeated ids
-    share one parent.
+    share one parent, which must have been sent first before they were, so
+    replies never form a loop. A message without an id answers nothing and is
+    its own conversation, with a NULL root.
     """
     messages = messages.withColumn("text", F.coalesce("text", F.lit("")))
-    parents = quoted_links(messages)
-    steps = stored(messages.select("message_id").distinct().join(parents, "message_id", "left")
+    first = messages.where(F.col("message_id").isNotNull()).groupBy("message_id").agg(F.min("sent").alias("first"))
+    links = (quoted_links(messages).join(first, "message_id")
+             .join(first.toDF("parent_id", "parent_first"), "parent_id").where("parent_first < first")
+             .select("message_id", "parent_id"))
+    steps = stored(first.select("message_id").join(links, "message_id", "left")
                    .select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("up"),
                            F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("bigint").alias("depth")), "replies")
     # Each round doubles the distance that every message looks up.
@@ -87,5 +92,5 @@ def link_conversations(messages: DataFrame) -> DataFrame:
         if farther.where("more > 0").isEmpty():
             break
     turn = F.concat(F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), own_text(F.col("text")))
-    return (messages.join(steps, "message_id")
-            .select(F.col("up").alias("root_id"), "depth", "sent", "message_id", "parent_id", "role", turn.alias("turn")))
+    return (messages.join(steps, "message_id", "left")
+            .select(F.col("up").alias("root_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "message_id", "parent_id", "role", turn.alias("turn")))

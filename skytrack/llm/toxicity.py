@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,18 @@ WINDOW = 20  # words that count as one context
 FUZZY_LENGTH = 5  # shortest term whose misspellings count, in bytes
 TOXIC_FROM = 0.7
 _FEATURES = 5
+# Quotation marks around words of one line; a mark after a letter or digit, as of inches, opens nothing.
+_QUOTATION = r"""(^|[^\pL\pN])["“”„«»]([^"“”„«»\n]*[^"“”„«»\s])["“”«»]"""
+_OPENS, _CLOSES = "\x02", "\x03"  # stand for the marks of a pair
 _CACHED_WORDS = 1 << 20
 
 
+def with_paired_marks(column: pa.Array) -> pa.Array:
+    """Texts whose quotations stand between ``_OPENS`` and ``_CLOSES``, which occur nowhere else."""
+    plain = pc.replace_substring_regex(column.cast(pa.large_string()), f"[{_OPENS}{_CLOSES}]", " ")
+    return pc.replace_substring_regex(plain, _QUOTATION, rf"\1{_OPENS}\2{_CLOSES}")
+
+
 class Trie:
     """Lexicon terms by their letters; ``""`` marks the end of a term."""
 
@@ -120,7 +130,7 @@ class ToxicLexicon:
 
     def features(self, column: pa.Array) -> np.ndarray:
         """Per text: all hits, the densest window, different terms, misspelled, quoted."""
-        words = hash_words(column, letters=False)
+        words = hash_words(with_paired_marks(column), letters=False)
         out = np.zeros((len(column), _FEATURES))
         if not len(self.hashes) or not len(words.hashes):
             return out
@@ -134,9 +144,9 @@ class ToxicLexicon:
         fuzzy = (np.arange(len(place)) >= len(exact))[order]
         place = place[order]
         text = np.searchsorted(words.bounds, place, "right") - 1
-        marks = np.flatnonzero(words.data == ord('"'))
-        opening = words.begins[np.minimum(words.bounds[:-1], len(words.begins) - 1)]
-        quoted = (np.searchsorted(marks, words.begins[place]) - np.searchsorted(marks, opening)[text]) % 2 == 1
+        opened, closed = (np.searchsorted(np.flatnonzero(words.data == ord(mark)), words.begins[place])
+                          for mark in (_OPENS, _CLOSES))
+        quoted = opened > closed
         plain = np.where(fuzzy | quoted, 0, weight)
         total = np.concatenate(([0], np.cumsum(plain)))
         reach = np.minimum(np.searchsorted(place, place + WINDOW), np.searchsorted(text, text, "right"))

@@ -266,6 +266,41 @@ def test_quotations_link_to_the_latest_writer(spark):
     assert {r.message_id: r.parent_id for r in quotes.quoted_links(table).collect()} == {2: 1, 3: 2, 4: 3, 5: 2}
 
 
+def test_repeated_message_ids_form_no_loop(spark):
+    """Made-up messages: 1 is sent again, quoting its own reply; the last has no id."""
+    rows = [(1, 1, "Hello there."), (2, 2, "Hi.\n> Hello there."), (1, 3, "Again.\n> Hi."), (3, 4, "Yes.\n> Again."), (None, 5, "No.\n> Hi.")]
+    table = spark.createDataFrame(rows, "message_id bigint, sent int, text string").withColumns(
+        {"thread_id": F.lit(1), "role": F.lit("user")})
+    found = quotes.link_conversations(table).orderBy("sent").collect()
+    assert [(r.message_id, r.parent_id, r.root_id, r.depth) for r in found] == [
+        (1, None, 1, 0), (2, 1, 1, 1), (1, None, 1, 0), (3, 1, 1, 1), (None, None, None, 0)]
+
+
+def test_words_inside_quotation_marks(spark):
+    """Made-up lexicon and texts: which hits count as quoted."""
+    lexicon = toxicity.ToxicLexicon({"blurgh": 2.0})
+    texts = ['you blurgh', 'he said "you blurgh" to me', 'he said “you blurgh” to me', 'a 6" pipe, you blurgh "ok"',
+             '"you blurgh', '"Well" he said, you blurgh', '„du blurgh“', None]
+    found = lexicon.features(pa.array(texts))
+    assert (found[:, 4] > 0).tolist() == [False, True, True, False, False, False, True, False]
+    assert (found[:, 0] > 0).tolist() == [True, False, False, True, True, True, False, False]
+
+
+def test_licences_over_several_lines(spark):
+    """Notices as they stand in files, among made-up prose."""
+    notices = {
+        1: ("This program is free software: you can redistribute it\nunder the terms of the\nGNU General Public License.", "GPL"),
+        2: ("# Permission is hereby granted, free of charge,\n# to any person obtaining a copy\n# of this software.", "MIT"),
+        3: ("You may not use this file except in\ncompliance with the Apache License.", "Apache"),
+        4: ("Licensed under the Eclipse Public License 2.0.", None)}
+    rows = [(100 + i, prose(30) + ".\n" + prose(30)) for i in range(80)] + [(i, prose(20) + ".\n" + n) for i, (n, _) in notices.items()]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = licences.LicenceModel(table).scan(table).collect()
+    assert {r.doc_id: r.family for r in found if r.confirmed} == {i: f for i, (_, f) in notices.items() if f}
+    assert [r.family for r in found if r.doc_id == 4] == ["unknown"]
+    assert [r.paragraph for r in found if r.doc_id == 1] == [1]
+
+
 def test_licence_notices(spark):
     rows = [(i, prose(30) + "\n" + prose(30)) for i in range(60)] + [(90, prose(20) + "\nReleased under the MIT License."), (91, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
