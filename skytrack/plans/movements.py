@@ -42,6 +42,8 @@ def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of airborne flights that came closer than the usual separation, per minute.
 
     Reports meet in the same minute, cube of space and height band; see ``near_join``.
+    Either side holds every report several times, which Spark's estimate of its
+    size leaves out, so the sides are shuffled and never broadcast.
     """
     rows = read_flights(spark, folder).where(is_airborne())
     points = _on_earth(rows.select(
@@ -52,7 +54,7 @@ def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
                         F.floor(F.col("altitude") / band).alias("band"))
     other = points.select("minute", *(F.col(c).alias(f"{c}_b") for c in ("id", "latitude", "longitude", "altitude")), F.explode(
         F.sequence(F.floor((F.col("altitude") - SEPARATION_FEET) / band), F.floor((F.col("altitude") + SEPARATION_FEET) / band))).alias("band"))
-    met = near_join(one, other, SEPARATION_KM, ("latitude_a", "longitude_a"), ("latitude_b", "longitude_b"), ["minute", "band"]).where(
+    met = near_join(one, other.hint("merge"), SEPARATION_KM, ("latitude_a", "longitude_a"), ("latitude_b", "longitude_b"), ["minute", "band"]).where(
         (F.col("id_a") < F.col("id_b")) & (F.abs(F.col("altitude_a") - F.col("altitude_b")) < SEPARATION_FEET)
         & (F.col("distance_km") < SEPARATION_KM))
     return (met.groupBy("id_a", "id_b", "minute").agg(F.min("distance_km").alias("distance_km"))

@@ -42,3 +42,8 @@ def test_equals_reference(spark, folder, name):
     assert result.count() > 3
     problems = compare(result, con, getattr(movements_sql, f"{name.upper()}_SQL"))
     assert not problems, "\n".join(problems)
+
+
+def test_encounters_never_broadcast_reports(spark, folder):
+    plan = movements.close_encounters(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
