@@ -220,3 +220,25 @@ def test_offsets_go_on_over_publishes(spark, scratch):
     rows = read_topic(spark, log, "flights")
     assert rows.select("kafka_partition", "kafka_offset").distinct().count() == rows.count() == 30
     assert rows.agg(F.min("kafka_offset")).first()[0] == 0
+
+
+def test_retry_filter_over_the_hour_with_few_states(spark, scratch):
+    """Made-up messages around a full hour: 3,000 different ones, and three copies of another."""
+    from skytrack.sources.topics import Transport, read_topic_stream
+    from skytrack.streaming.retry_state import GROUP_PARTS
+    full_hour = 1_772_409_600
+    copies = {0: full_hour - 5, 3001: full_hour + 590, 3002: full_hour + 1300}
+    offset = F.col("id")
+    seconds = F.coalesce(*(F.when(offset == o, t) for o, t in copies.items()), full_hour + offset % 600)
+    value = F.when(offset.isin(*copies), "copy").otherwise(offset.cast("string"))
+    spark.range(3003).select(
+        F.lit("flights").alias("topic"), F.lit(0).alias("kafka_partition"), offset.alias("kafka_offset"),
+        F.timestamp_seconds(seconds).alias("kafka_ts"), F.lit(None).cast("binary").alias("key"),
+        value.cast("binary").alias("value")).write.parquet(f"{scratch}/log")
+    kept = live.drop_retries(read_topic_stream(spark, Transport.log(f"{scratch}/log"), "flights"))
+    query = (kept.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/state")
+             .trigger(availableNow=True).start(f"{scratch}/kept"))
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/kept").select("kafka_offset", F.col("value").cast("string")).collect()
+    assert sorted(rows) == [(0, "copy"), *((i, str(i)) for i in range(1, 3001)), (3002, "copy")]
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 2 * GROUP_PARTS
