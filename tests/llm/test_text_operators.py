@@ -333,3 +333,14 @@ def test_pipeline_keeps_one_of_repeated_rows_and_missing_ids(spark, scratch):
     mixed = corpus_pipeline.mix(spark, docs, scratch).collect()
     assert {x for r in mixed for x in r.doc_ids} == {1, 2, 3, None}
     assert {w for r in mixed for w in r.text.split()} == {w for t in texts for w in t.split()}
+
+
+def test_pipeline_cuts_passages_of_fifty_words(spark):
+    """Two made-up documents share a passage of 52 words, which is shorter than 400 bytes."""
+    draw = np.random.default_rng(3)
+    words = [["".join(draw.choice(list("abcdefgh"), 5)) for _ in range(n)] for n in (52, 80, 80, 80)]
+    passage, *own = (" ".join(w) for w in words)
+    docs = spark.createDataFrame([(1, f"{own[0]} {passage}", 0), (2, f"{passage} {own[1]}", 0), (3, own[2], 0)],
+                                 "doc_id long, text string, n_chars long")
+    kept = {r["doc_id"]: r["text"].strip() for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
+    assert kept == {1: own[0], 2: own[1], 3: own[2]}
