@@ -344,3 +344,14 @@ def test_pipeline_cuts_passages_of_fifty_words(spark):
                                  "doc_id long, text string, n_chars long")
     kept = {r["doc_id"]: r["text"].strip() for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
     assert kept == {1: own[0], 2: own[1], 3: own[2]}
+
+
+def test_strings_are_hashed_in_parts(monkeypatch):
+    monkeypatch.setattr(repeats, "SEGMENT_BYTES", 100)
+    draw = np.random.default_rng(1)
+    bounds = np.concatenate(([0], np.cumsum(draw.integers(5, 60, 100))))
+    data = draw.integers(97, 99, bounds[-1]).astype(np.uint8)
+    strings = [data[i:i + 5].tobytes() for a, b in zip(bounds[:-1], bounds[1:]) for i in range(a, b - 4)]
+    hashes = repeats.hash_strings(data, bounds, 5).tolist()
+    assert len(hashes) == len(strings)
+    assert len(set(zip(strings, hashes))) == len(set(strings)) == len(set(hashes))
