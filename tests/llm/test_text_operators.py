@@ -355,3 +355,11 @@ def test_strings_are_hashed_in_parts(monkeypatch):
     hashes = repeats.hash_strings(data, bounds, 5).tolist()
     assert len(hashes) == len(strings)
     assert len(set(zip(strings, hashes))) == len(set(strings)) == len(set(hashes))
+
+
+def test_every_ordinary_paragraph_counts_for_licences(spark):
+    """Made-up texts: wording near that of a notice is ordinary here, and stands in one document of many."""
+    near = "\n".join(["Consent is hereby granted, free of charge, to any person obtaining a copy of this software."] * 200)
+    rows = [(i, near if i == 7 else f"The river rose by {i} inches.\nNobody in the village was harmed.") for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert licences.LicenceModel(table).scan(table).where("family != 'unknown'").count() == 0
