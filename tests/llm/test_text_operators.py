@@ -59,6 +59,26 @@ def test_repeats_with_a_very_common_passage(spark, monkeypatch):
     check_repeats(spark.createDataFrame([], "doc_id bigint, text string"))
 
 
+def test_repeats_of_a_short_phrase(spark):
+    """Made-up texts that say one phrase over and over: few runs each, however often they say it."""
+    rows = [(i, prose(60) + " so it is." * (100 + i) + prose(60)) for i in range(6)]
+    rows += [(6, "-" * 3000), (7, "-" * 401), (8, prose(30) + "ab" * 250), (9, "xyz" * 133 + "x"), (10, "uvw" * 134)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    check_repeats(table)
+    assert max(r.n for r in table.select(F.size(repeats.find_runs(F.col("text"))).alias("n")).collect()) < 25
+
+
+def test_repeats_of_equal_rows_are_listed_once(spark):
+    """Made-up rows alike in id and text: each has the stretches of one, not those of all."""
+    text = prose(200)
+    sizes = []
+    for copies in (2, 40):
+        table = spark.createDataFrame([(None, text)] * copies, "doc_id bigint, text string")
+        check_repeats(table)
+        sizes.append(len(repeats.repeated_spans(table).first().begins))
+    assert sizes[0] == sizes[1]
+
+
 def test_near_copies_form_one_class(docs):
     found = {r.doc_id: (r.class_id, r.n_links) for r in near_copies.similar_texts(docs).collect()}
     assert [found[i][0] for i in range(9)] == [0, 0, 0, 3, 4, 5, 6, 7, 8]
